@@ -43,7 +43,10 @@ HEADER_BODY_TOKEN = "review_body"
 # Characters the punctuation tokenizer splits at (besides nothing else).
 PUNCTUATION_SPLIT_PATTERN = r"[ .,?!;:()\[\]{}']"
 
-EMPTY_WORDS = F.array().cast("array<string>")
+
+def empty_words() -> Column:
+    """An empty array of strings."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -95,8 +98,8 @@ def review_keywords(
     """
     title_pieces = tokenize_on_space(title)
     pieces = F.concat(
-        F.coalesce(tokenize_on_space(headline), EMPTY_WORDS),
-        F.coalesce(tokenize_on_space(body), EMPTY_WORDS),
+        F.coalesce(tokenize_on_space(headline), empty_words()),
+        F.coalesce(tokenize_on_space(body), empty_words()),
     )
     return F.filter(
         pieces,

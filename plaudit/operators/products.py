@@ -20,17 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import EMPTY_WORDS, review_keywords
+from plaudit.functions.text import empty_words, review_keywords
 from plaudit.operators.ranking import top_one, top_with_ties
 
 REPORT_COLUMNS = ("product_title", "avg_rating", "review_count", "word", "word_count")
-# File order of the report: best rated first, then most reviewed.
-REPORT_ORDER = (
-    F.desc("avg_rating"),
-    F.desc("review_count"),
-    F.asc("product_title"),
-    F.asc("word"),
-)
+
+
+def report_order() -> list[F.Column]:
+    """File order of the report: best rated first, then most reviewed."""
+    return [F.desc("avg_rating"), F.desc("review_count"), F.asc("product_title"), F.asc("word")]
 
 
 def filter_verified(reviews: DataFrame) -> DataFrame:
@@ -160,7 +158,7 @@ def collect_product_words(verified: DataFrame, min_length: int = 5) -> DataFrame
     )
     products = verified.select("product_title").distinct()
     return products.join(lists, "product_title", "left").select(
-        "product_title", F.coalesce("words", EMPTY_WORDS).alias("words")
+        "product_title", F.coalesce("words", empty_words()).alias("words")
     )
 
 

@@ -1,0 +1,93 @@
+"""A keyed table that absorbs batches by upsert, stored as committed snapshots.
+
+Each merge writes a complete new snapshot ``v=<n>/rows`` together with the
+list of input files it has absorbed (``v=<n>/files``).  A snapshot counts
+only once its file list is fully written (Spark's ``_SUCCESS`` marker), so a
+job stopped mid-merge leaves the previous snapshot in force and a restart
+simply redoes the batch.  Files already absorbed are skipped, so rerunning a
+batch neither doubles nor changes anything.
+
+Readers always see one consistent snapshot; older snapshots stay in place
+until a retention job removes them.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+SNAPSHOT_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+class SnapshotTable:
+    """Upsert table under ``path``; ``merge_rows(existing, incoming)`` resolves keys."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge_rows: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.merge_rows = merge_rows
+
+    def committed_versions(self) -> list[int]:
+        fs, root, jvm = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith(SNAPSHOT_PREFIX):
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "files/_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(SNAPSHOT_PREFIX):]))
+        return sorted(versions)
+
+    def _dir(self, version: int) -> str:
+        return os.path.join(self.path, f"{SNAPSHOT_PREFIX}{version:08d}")
+
+    def current_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame | None:
+        """Rows of the current snapshot, or None before the first merge."""
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(os.path.join(self._dir(v), "rows"))
+
+    def absorbed_files(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(os.path.join(self._dir(v), "files"))
+
+    def merge(self, incoming: DataFrame, file_column: str = "file_name") -> DataFrame:
+        """Upsert the rows of files not absorbed yet; return the current rows.
+
+        ``incoming`` must carry ``file_column``.  Only whole files are absorbed:
+        rows of files the snapshot already lists are ignored.
+        """
+        current = self.current_version()
+        files_seen = self.absorbed_files()
+        if files_seen is not None:
+            incoming = incoming.join(files_seen, file_column, "left_anti")
+        new_files = incoming.select(file_column).distinct()
+        if new_files.limit(1).count() == 0:
+            return self.read()
+        existing = self.read()
+        merged = self.merge_rows(incoming.limit(0) if existing is None else existing, incoming)
+        all_files = new_files if files_seen is None else files_seen.unionByName(new_files).distinct()
+        target = self._dir((current or 0) + 1)
+        merged.write.mode("overwrite").parquet(os.path.join(target, "rows"))
+        all_files.write.mode("overwrite").parquet(os.path.join(target, "files"))
+        return self.read()
+
