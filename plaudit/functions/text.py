@@ -83,6 +83,15 @@ def rating_words(body: Column | str) -> Column:
     return F.filter(tokenize_on_punctuation(body), lambda w: w != HEADER_BODY_TOKEN)
 
 
+def long_words(headline: Column | str, body: Column | str, min_length: int = 5) -> Column:
+    """Space-tokenized headline then body pieces of at least ``min_length`` characters."""
+    pieces = F.concat(
+        F.coalesce(tokenize_on_space(headline), empty_words()),
+        F.coalesce(tokenize_on_space(body), empty_words()),
+    )
+    return F.filter(pieces, lambda w: F.length(w) >= min_length)
+
+
 def review_keywords(
     title: Column | str,
     headline: Column | str,

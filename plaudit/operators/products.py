@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import empty_words, review_keywords
+from plaudit.functions.text import empty_words, long_words, review_keywords, tokenize_on_space
 from plaudit.operators.ranking import top_one, top_with_ties
 
 REPORT_COLUMNS = ("product_title", "avg_rating", "review_count", "word", "word_count")
@@ -73,9 +73,22 @@ def product_review_counts(verified: DataFrame, min_reviews: int = 10) -> DataFra
 
 
 def keyword_rows(verified: DataFrame, min_length: int = 5, keys=("product_title",)) -> DataFrame:
-    """One ``(keys..., word)`` row per keyword occurrence of every review."""
-    words = review_keywords("product_title", "review_headline", "review_body", min_length)
-    return verified.select(*keys, F.explode(words).alias("word"))
+    """One ``(keys..., word)`` row per keyword occurrence of every review.
+
+    The title is split once per review, next to the long words; each exploded
+    word is then checked against that array.  (Inside an array lambda the
+    title would be split again for every word.)
+    """
+    rows = verified.select(
+        *keys,
+        tokenize_on_space("product_title").alias("_title_pieces"),
+        long_words("review_headline", "review_body", min_length).alias("_words"),
+    )
+    return (
+        rows.select(*keys, "_title_pieces", F.explode("_words").alias("word"))
+        .where(~F.array_contains("_title_pieces", F.col("word")))
+        .drop("_title_pieces")
+    )
 
 
 def review_keywords_table(verified: DataFrame, min_length: int = 5) -> DataFrame:

@@ -25,9 +25,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table lazily."""
-    return spark.read.parquet(table_path(data_dir, name))
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that the scan reads in fewer tasks than there are cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and everything up to the first shuffle (tokenizing, exploding words) would
+    then run on one core.  Such inputs are dealt round-robin over the default
+    parallelism.  Large inputs, which the scan already splits into many tasks,
+    are returned unchanged, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one stored table lazily (spread over all cores when it is small)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def register_views(spark: SparkSession, data_dir: str, names=REVIEW_TABLES) -> None:
