@@ -6,7 +6,7 @@ produce files write them under a fresh folder of the shared storage.
 
 from __future__ import annotations
 
-from plaudit.plans import numeric, profiles, quality, rating_words, report
+from plaudit.plans import approx, numeric, profiles, quality, rating_words, report
 
 JOBS = {
     "product_review_report": report.product_review_report_job,
@@ -57,4 +57,11 @@ JOBS = {
     "duplicate_review_ids": quality.duplicate_review_ids_job,
     "column_null_profile": quality.column_null_profile_job,
     "title_variants_by_product_id": quality.title_variants_by_product_id_job,
+    "approx_distinct_customers_by_product": approx.approx_distinct_customers_by_product_job,
+    "approx_top_words_by_rating": approx.approx_top_words_by_rating_job,
+    "approx_vocabulary_size_by_rating": approx.approx_vocabulary_size_by_rating_job,
+    "approx_vote_quantiles_by_category": approx.approx_vote_quantiles_by_category_job,
+    "stratified_review_sample": approx.stratified_review_sample_job,
+    "customer_product_components": approx.customer_product_components_job,
+    "product_co_review_rank": approx.product_co_review_rank_job,
 }
