@@ -7,6 +7,7 @@ produce files write them under a fresh folder of the shared storage.
 from __future__ import annotations
 
 from plaudit.plans import approx, numeric, profiles, quality, rating_words, report
+from plaudit.streaming import jobs as streaming
 
 JOBS = {
     "product_review_report": report.product_review_report_job,
@@ -64,4 +65,12 @@ JOBS = {
     "stratified_review_sample": approx.stratified_review_sample_job,
     "customer_product_components": approx.customer_product_components_job,
     "product_co_review_rank": approx.product_co_review_rank_job,
+    "streaming_review_ingest": streaming.streaming_review_ingest_job,
+    "streaming_word_count_by_rating": streaming.streaming_word_count_by_rating_job,
+    "streaming_top_word_by_rating": streaming.streaming_top_word_by_rating_job,
+    "streaming_product_stats_upsert": streaming.streaming_product_stats_upsert_job,
+    "streaming_dedup_reviews": streaming.streaming_dedup_reviews_job,
+    "streaming_daily_rating_windows": streaming.streaming_daily_rating_windows_job,
+    "streaming_product_review_report": streaming.streaming_product_review_report_job,
+    "streaming_column_min_max": streaming.streaming_column_min_max_job,
 }

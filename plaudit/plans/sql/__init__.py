@@ -5,7 +5,9 @@ independently of the Spark plan (often in a longer, join-heavy shape), so the
 two can be compared.  The statements use portable SQL plus a few common list
 and regular-expression functions.  The placeholder ``__TSV_REVIEWS__`` stands
 for the shared fragment that parses raw review TSV lines into a
-``tsv_reviews`` relation.
+``tsv_reviews`` relation.  A statement file whose first line reads
+``-- same result as: <job>`` stands for that job's statement (a streaming job
+whose final table equals a batch job's result).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from importlib import resources
 
 TSV_PLACEHOLDER = "__TSV_REVIEWS__"
+SAME_AS = "-- same result as:"
 
 
 def _read(name: str) -> str:
@@ -22,6 +25,8 @@ def _read(name: str) -> str:
 def load(name: str) -> str:
     """The statement for job ``name``, with shared fragments filled in."""
     text = _read(name)
+    if text.startswith(SAME_AS):
+        return load(text.splitlines()[0][len(SAME_AS):].strip())
     if TSV_PLACEHOLDER in text:
         text = text.replace(TSV_PLACEHOLDER, _read("tsv_reviews_fragment").strip())
     return text

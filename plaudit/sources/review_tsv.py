@@ -107,15 +107,29 @@ def quarantine_reason(fields: Column) -> Column:
     return F.when(joined != "", joined)
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, header)``: line 1 of every file, carriage return stripped."""
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", strip_carriage_return("line").alias("header")
+    )
+
+
 def attach_file_headers(
-    lines: DataFrame, header_max_files: int = DEFAULT_BROADCAST_MAX_ROWS
+    lines: DataFrame,
+    header_max_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``clean_line`` (CR stripped) and ``is_header`` (equals its file's line 1)."""
+    """Add ``clean_line`` (CR stripped) and ``is_header`` (equals its file's line 1).
+
+    ``headers`` (``file_name``, ``header``) may be supplied when line 1 of a
+    file is not among ``lines``, as in a stream whose files span batches.
+    """
     cleaned = lines.withColumn("clean_line", strip_carriage_return("line"))
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_name", F.col("clean_line").alias("_file_header")
+    if headers is None:
+        headers = file_headers(lines)
+    headers = broadcast_if_small(
+        headers.select("file_name", F.col("header").alias("_file_header")), header_max_files
     )
-    headers = broadcast_if_small(headers, header_max_files)
     joined = cleaned.join(headers, "file_name", "left")
     return joined.withColumn(
         "is_header", F.coalesce(F.col("clean_line") == F.col("_file_header"), F.lit(False))
@@ -123,7 +137,9 @@ def attach_file_headers(
 
 
 def parse_review_lines(
-    lines: DataFrame, header_max_files: int = DEFAULT_BROADCAST_MAX_ROWS
+    lines: DataFrame,
+    header_max_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Typed reviews from raw lines, with a ``quarantine_reason`` column.
 
@@ -132,7 +148,7 @@ def parse_review_lines(
     well-formed line).  Header and empty lines are dropped; repeats stay.
     """
     marked = attach_file_headers(
-        lines.select("file_name", "line_no", "line"), header_max_files
+        lines.select("file_name", "line_no", "line"), header_max_files, headers
     )
     body = marked.where(~F.col("is_header") & (F.col("clean_line") != ""))
     fields = F.split(F.col("clean_line"), "\t", -1)
