@@ -6,7 +6,7 @@ produce files write them under a fresh folder of the shared storage.
 
 from __future__ import annotations
 
-from plaudit.plans import approx, numeric, profiles, quality, rating_words, report
+from plaudit.plans import approx, models, numeric, profiles, quality, rating_words, report
 from plaudit.streaming import jobs as streaming
 
 JOBS = {
@@ -73,4 +73,10 @@ JOBS = {
     "streaming_daily_rating_windows": streaming.streaming_daily_rating_windows_job,
     "streaming_product_review_report": streaming.streaming_product_review_report_job,
     "streaming_column_min_max": streaming.streaming_column_min_max_job,
+    "rating_classifier_from_text": models.rating_classifier_from_text_job,
+    "helpfulness_classifier": models.helpfulness_classifier_job,
+    "review_topic_model": models.review_topic_model_job,
+    "word_embeddings": models.word_embeddings_job,
+    "review_kmeans_clusters": models.review_kmeans_clusters_job,
+    "near_duplicate_review_groups": models.near_duplicate_review_groups_job,
 }
