@@ -150,17 +150,18 @@ def topic_model(reviews: DataFrame, stop_words=None, k: int = 10, seed: int = 7)
     """Latent topics of review bodies (online LDA); each review's topic mixture.
 
     Returns ``review_id``, ``top_topic`` and ``topic_mixture`` (k weights
-    summing to 1).
+    summing to 1); a review with none of the modelled words gets NULLs.
     """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
     vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=20_000, minDF=5)
     lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts")
     model = Pipeline(stages=[vectorizer, lda]).fit(rows)
     mixture = vector_to_array("topicDistribution")
+    has_words = F.aggregate(mixture, F.lit(0.0), lambda acc, x: acc + x) > 0
     return model.transform(rows).select(
         "review_id",
-        F.array_position(mixture, F.array_max(mixture)).cast("int").alias("top_topic"),
-        mixture.alias("topic_mixture"),
+        F.when(has_words, F.array_position(mixture, F.array_max(mixture)).cast("int")).alias("top_topic"),
+        F.when(has_words, mixture).alias("topic_mixture"),
     )
 
 
