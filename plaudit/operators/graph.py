@@ -48,18 +48,21 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``min`` until a full round changes nothing.  Returns ``(right, component_id)``
     and the final left labels as ``(left, component_id)``.
     """
-    edges = cut_lineage(edges).persist()
-    labels = edges.select(right).distinct().withColumn("component_id", F.col(right))
+    # The edge list, hash-partitioned once by each endpoint, so that in every
+    # round only the label vectors move.
+    by_right = cut_lineage(edges.repartition(right)).persist()
+    by_left = cut_lineage(edges.repartition(left)).persist()
+    labels = by_right.select(right).distinct().withColumn("component_id", F.col(right))
     labels = cut_lineage(labels)
     rounds = 0
     while True:
         left_labels = (
-            edges.join(labels, right)
+            by_right.join(labels, right)
             .groupBy(left)
             .agg(F.min("component_id").alias("component_id"))
         )
         new_labels = (
-            edges.join(left_labels, left)
+            by_left.join(left_labels, left)
             .groupBy(right)
             .agg(F.min("component_id").alias("component_id"))
         )

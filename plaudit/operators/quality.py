@@ -1,9 +1,9 @@
 """Data-quality reports and repairs for the review table.
 
 Repeated rows, reused review ids, missing values and inconsistent titles are
-all found with ``groupBy`` over the columns that define them.  Where two
-aggregations share a key (a review id), the rows are hash-partitioned on that
-key once and both aggregations reuse the partitioning.
+all found with ``groupBy`` over the columns that define them, with map-side
+partial aggregation first.  Where only the identity of a whole row matters,
+a fingerprint of the row travels instead of the row.
 """
 
 from __future__ import annotations
@@ -25,18 +25,21 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(*REVIEW_COLUMNS).dropDuplicates()
 
 
+def row_fingerprint(columns) -> F.Column:
+    """SHA-256 of a row's values in a form that tells NULL from empty text."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_review_ids(reviews: DataFrame) -> DataFrame:
     """Review ids in two or more rows: row count and number of distinct versions.
 
-    Rows are partitioned by review id once; the per-version and per-id
-    aggregations both run on that partitioning without another shuffle.
+    Versions are compared through a SHA-256 fingerprint of all 15 columns
+    (NULLs distinct from empty text), so the shuffles move an id and a
+    32-byte digest per row instead of whole review texts.  Counts per
+    (id, fingerprint) are combined map-side before the shuffle.
     """
-    versions = (
-        reviews.select(*REVIEW_COLUMNS)
-        .repartition("review_id")
-        .groupBy(*REVIEW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    prints = reviews.select("review_id", row_fingerprint(REVIEW_COLUMNS).alias("fp"))
+    versions = prints.groupBy("review_id", "fp").agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("review_id")
         .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))

@@ -31,7 +31,7 @@ def plan_text(df) -> str:
 def tables(spark):
     folder = data_dir("sf0.01")
     return {
-        name: read_table(spark, folder, name)
+        name: read_table(spark, folder, name, spread=False)
         for name in ("product_reviews", "review_tsv_lines", "metric_lines", "stop_words")
     }
 
@@ -74,7 +74,18 @@ def test_report_scan_reads_only_needed_columns_with_pushed_filter(tables):
             assert unused not in line
 
 
-def test_duplicate_ids_shuffle_once(tables):
+def exchange_inputs(text: str) -> list[str]:
+    """The ``Input`` line of every Exchange node in a formatted plan."""
+    lines = text.splitlines()
+    return [
+        lines[i + 1] for i, line in enumerate(lines[:-1])
+        if line.startswith("(") and line.split(") ", 1)[-1].strip() == "Exchange"
+    ]
+
+
+def test_duplicate_ids_shuffle_only_fingerprints(tables):
     text = plan_text(plans(tables)["duplicates"])
-    assert text.count("Exchange (") + text.count("Exchange\n") <= 2
-    assert text.count("hashpartitioning(review_id") == 1
+    inputs = exchange_inputs(text)
+    assert inputs
+    assert "sha2" in text
+    assert not [line for line in inputs if "review_body" in line or "review_headline" in line]
