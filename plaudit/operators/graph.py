@@ -11,9 +11,9 @@ products would make that quadratic.
   reviewers: each power-iteration step is factored through the reviewers
   (two joins and two aggregations over the edge list).
 
-Each round's per-node vector is cached, and every few rounds it is also
-written to the shared checkpoint folder, so the plan's lineage stays short
-and a lost executor repeats at most those few rounds.
+Each round's per-node vector is written to the shared checkpoint folder
+(a reliable checkpoint), so the plan's lineage stays one round long and a
+lost executor repeats at most the current round.
 """
 
 from __future__ import annotations
@@ -23,16 +23,6 @@ from pyspark.sql import functions as F
 
 from plaudit.sources.storage import cut_lineage
 
-LINEAGE_CUT_EVERY = 1
-
-
-def _keep(df: DataFrame, round_no: int, previous: DataFrame | None) -> DataFrame:
-    """Cache this round's vector; every few rounds also cut its lineage."""
-    kept = cut_lineage(df) if round_no % LINEAGE_CUT_EVERY == 0 else df.persist()
-    if previous is not None:
-        previous.unpersist()
-    return kept
-
 
 def review_edges(reviews: DataFrame) -> DataFrame:
     """Distinct ``(customer_id, product_id)`` pairs of the review table."""
@@ -54,7 +44,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     by_left = cut_lineage(edges.repartition(left)).persist()
     labels = by_right.select(right).distinct().withColumn("component_id", F.col(right))
     labels = cut_lineage(labels)
-    rounds = 0
     while True:
         left_labels = (
             by_right.join(labels, right)
@@ -66,8 +55,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             .groupBy(right)
             .agg(F.min("component_id").alias("component_id"))
         )
-        rounds += 1
-        new_labels = _keep(new_labels, rounds, None)
+        new_labels = cut_lineage(new_labels)
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), right)
@@ -75,7 +63,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             .limit(1)
             .count()
         )
-        labels.unpersist()
         labels = new_labels
         if changed == 0:
             return labels, cut_lineage(left_labels)
@@ -139,7 +126,7 @@ def co_review_pagerank(
             F.when(linked, F.lit(1.0 / (1.0 - damping))).otherwise(F.lit(1.0)).alias("u"),
         )
     )
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         x = state.select(
             "product_id",
             F.when(linked, F.col("u") / F.col("out_weight")).otherwise(F.lit(0.0)).alias("x"),
@@ -162,9 +149,8 @@ def co_review_pagerank(
                 ).otherwise(F.lit(0.0))
             ).alias("u"),
         )
-        step = _keep(step, round_no, None)
+        step = cut_lineage(step)
         moved = step.agg(F.max(F.abs(F.col("u") - F.col("u_old")))).collect()[0][0]
-        state.unpersist()
         state = step.drop("u_old")
         if moved is None or moved < tolerance:
             total = state.agg(F.sum("u")).scalar()

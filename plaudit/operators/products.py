@@ -203,3 +203,85 @@ def tfidf_top_words_by_product(verified: DataFrame, k: int = 3, min_length: int
     return top_k(scored, ["product_title"], [F.desc("score"), F.asc("word")], k).select(
         "product_title", F.col("rank").cast("int").alias("rank"), "word", "score"
     )
+
+
+# Building blocks of the report in their join form.  The report itself tests
+# title words inside each row; these forms serve callers whose title words or
+# counts arrive as separate tables, and state the same rules as joins.
+
+
+def explode_words(df: DataFrame, words_col: str, keys=("product_title",)) -> DataFrame:
+    """One ``(keys..., word)`` row per element of an array column; NULL arrays give none."""
+    return df.select(*keys, F.explode(words_col).alias("word"))
+
+
+def filter_min_word_length(words: DataFrame, min_length: int = 5) -> DataFrame:
+    """Keep words of at least ``min_length`` characters (code points)."""
+    return words.where(F.length("word") >= min_length)
+
+
+def union_review_words(verified: DataFrame) -> DataFrame:
+    """UNION ALL of space-tokenized headline words and body words per product."""
+    headline = verified.select("product_title", tokenize_on_space("review_headline").alias("w"))
+    body = verified.select("product_title", tokenize_on_space("review_body").alias("w"))
+    return explode_words(headline, "w").unionByName(explode_words(body, "w"))
+
+
+def title_words(verified: DataFrame) -> DataFrame:
+    """Distinct ``(product_title, word)`` pieces of every product's own title."""
+    titles = verified.select("product_title").distinct()
+    return explode_words(titles.withColumn("w", tokenize_on_space("product_title")), "w").distinct()
+
+
+def anti_join_title_words(words: DataFrame, titles: DataFrame) -> DataFrame:
+    """Remove words that are a piece of their product's title; other repeats stay."""
+    return words.join(titles, ["product_title", "word"], "left_anti")
+
+
+def join_frequent_products(verified: DataFrame, counts: DataFrame) -> DataFrame:
+    """Keep reviews of products present in ``counts`` and add their ``review_count``."""
+    return verified.join(counts, "product_title", "inner")
+
+
+def product_rating_stats_sql(reviews_with_counts: DataFrame, view: str = "frequent_product_reviews") -> DataFrame:
+    """Average rating and review count per product, through a temporary view and SQL."""
+    reviews_with_counts.createOrReplaceTempView(view)
+    return reviews_with_counts.sparkSession.sql(
+        f"SELECT product_title, avg(star_rating) AS avg_rating, "
+        f"first(review_count) AS review_count FROM {view} GROUP BY product_title"
+    )
+
+
+def join_product_stats(top_words: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach each product's rounded rating and count to its top words."""
+    return top_words.join(stats, "product_title", "inner").select(
+        "product_title",
+        round_avg_rating(F.col("avg_rating")).alias("avg_rating"),
+        "review_count",
+        "word",
+        "word_count",
+    )
+
+
+def sort_product_report(report: DataFrame) -> DataFrame:
+    """Order the report: rounded rating, then review count (both descending), title, word."""
+    return report.orderBy(*report_order())
+
+
+def product_review_report_by_joins(
+    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5
+) -> DataFrame:
+    """The product report composed from its join-form steps.
+
+    Threshold join, union of headline and body words, length filter,
+    anti-join with title words, counts, join on the per-product maximum, SQL
+    statistics and the final join.  Returns the same rows as
+    :func:`product_review_report`.
+    """
+    verified = verified_reviews(reviews)
+    frequent = join_frequent_products(verified, product_review_counts(verified, min_reviews))
+    words = filter_min_word_length(union_review_words(frequent), min_length)
+    kept = anti_join_title_words(words, title_words(frequent))
+    counts = kept.groupBy("product_title", "word").agg(F.count(F.lit(1)).alias("word_count"))
+    top = join_max_count_words(counts, max_word_count_by_product(counts))
+    return join_product_stats(top, product_rating_stats_sql(frequent))
