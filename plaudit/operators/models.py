@@ -23,12 +23,17 @@ from pyspark.ml.feature import (
     Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import rating_words, tokenize_on_punctuation
 
 TEXT_FEATURES = 1 << 16
+# Training rows are read by several fitting passes (IDF, indexers, the
+# optimizer); they are kept in memory, spilling to disk, for the fit only.
+TRAINING_LEVEL = StorageLevel.MEMORY_AND_DISK
+HELPFULNESS_TEXT_FEATURES = 1 << 13
 CLUSTER_FEATURES = 1 << 14
 
 
@@ -71,7 +76,9 @@ def rating_classifier(reviews: DataFrame, model_dir: str | None = None) -> DataF
     labelled = review_text_tokens(
         reviews.where(F.col("star_rating").between(1, 5) & F.col("review_body").isNotNull())
     )
-    model = train_rating_classifier(labelled.where(~is_test_row()))
+    train = labelled.where(~is_test_row()).persist(TRAINING_LEVEL)
+    model = train_rating_classifier(train)
+    train.unpersist()
     if model_dir:
         model.write().overwrite().save(model_dir)
     scored = model.transform(labelled.where(is_test_row()))
@@ -96,7 +103,7 @@ def helpfulness_features(reviews: DataFrame) -> DataFrame:
 
 def train_helpfulness_classifier(train: DataFrame) -> PipelineModel:
     """Logistic regression on text, length, rating, category and vine flag."""
-    stages = _text_stages() + [
+    stages = _text_stages(HELPFULNESS_TEXT_FEATURES) + [
         StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="category_index", outputCol="category_vector", handleInvalid="keep"),
         StringIndexer(inputCol="rating_text", outputCol="rating_index", handleInvalid="keep"),
@@ -108,7 +115,7 @@ def train_helpfulness_classifier(train: DataFrame) -> PipelineModel:
             ],
             outputCol="features",
         ),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(train)
 
@@ -127,7 +134,9 @@ def helpfulness_classifier(reviews: DataFrame, model_dir: str | None = None) ->
             "rating_text": F.coalesce(F.col("star_rating").cast("string"), F.lit("none")),
         }
     ).withColumn("label", F.col("helpful").cast("double"))
-    model = train_helpfulness_classifier(labelled.where(~is_test_row()))
+    train = labelled.where(~is_test_row()).persist(TRAINING_LEVEL)
+    model = train_helpfulness_classifier(train)
+    train.unpersist()
     if model_dir:
         model.write().overwrite().save(model_dir)
     scored = model.transform(labelled.where(is_test_row()))
@@ -153,6 +162,7 @@ def topic_model(reviews: DataFrame, stop_words=None, k: int = 10, seed: int = 7)
     summing to 1); a review with none of the modelled words gets NULLs.
     """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
+    rows = rows.select("review_id", "words").persist(TRAINING_LEVEL)
     vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=20_000, minDF=5)
     lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts")
     model = Pipeline(stages=[vectorizer, lda]).fit(rows)
@@ -168,6 +178,7 @@ def topic_model(reviews: DataFrame, stop_words=None, k: int = 10, seed: int = 7)
 def word_embeddings(reviews: DataFrame, stop_words=None, size: int = 50, min_count: int = 5, seed: int = 7) -> DataFrame:
     """A vector per frequent body word (Word2Vec skip-gram); ``word``, ``vector``."""
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
+    rows = rows.select("words").persist(TRAINING_LEVEL)
     model = Word2Vec(
         vectorSize=size, minCount=min_count, inputCol="words", outputCol="v", seed=seed, maxIter=2,
         numPartitions=max(1, reviews.sparkSession.sparkContext.defaultParallelism // 2),
@@ -178,6 +189,7 @@ def word_embeddings(reviews: DataFrame, stop_words=None, size: int = 50, min_cou
 def kmeans_clusters(reviews: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster reviews by normalized TF-IDF of their words; ``review_id``, ``cluster``."""
     rows = review_text_tokens(reviews.where(F.col("review_body").isNotNull()))
+    rows = rows.select("review_id", "tokens").persist(TRAINING_LEVEL)
     stages = _text_stages(CLUSTER_FEATURES) + [
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"),
