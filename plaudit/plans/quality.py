@@ -97,7 +97,7 @@ def review_latest_by_id_job(spark: SparkSession, data_dir: str, output_dir: str
 def dedup_reviews_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the review table without verbatim repeated rows."""
     out = output_dir or new_run_dir(spark, "dedup_reviews")
-    Q.dedup_reviews(read_table(spark, data_dir, "product_reviews")).write.mode("overwrite").parquet(out)
+    Q.dedup_reviews(read_table(spark, data_dir, "product_reviews")).write.parquet(out)
     return spark.read.parquet(out)
 
 

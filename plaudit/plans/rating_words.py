@@ -73,7 +73,8 @@ def top_word_by_rating_job(
     write_key_counts(counts, counts_dir, mode="overwrite")
     top = W.argmax_word(split_rating_keys(scan_key_counts(spark, counts_dir)))
     write_rating_folders_as_text(
-        top, result_dir, F.concat_ws("\t", "word", F.col("word_count").cast("string"))
+        top, result_dir, F.concat_ws("\t", "word", F.col("word_count").cast("string")),
+        mode="overwrite",
     )
     return read_rating_folders(spark, result_dir)
 

@@ -26,7 +26,7 @@ def tsv_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write the report as one sorted headerless CSV file and read it back."""
-    write_single_csv(report, path, P.report_order())
+    write_single_csv(report, path, P.report_order(), mode="overwrite")
     return read_csv(report.sparkSession, path, REPORT_SCHEMA)
 
 

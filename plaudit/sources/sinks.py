@@ -1,4 +1,8 @@
-"""Writing job results: one folder per rating, single sorted CSV files, text lines."""
+"""Writing job results: one folder per rating, single sorted CSV files, text lines.
+
+Every sink refuses to write over an existing folder unless the caller asks
+for ``mode="overwrite"``, which replaces exactly that output folder.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ CSV_ROUND_TRIP = {
 
 
 def write_partitioned_by_rating(
-    df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet"
+    df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet"
 ) -> None:
     """Store rows under one ``star_rating=<value>`` folder per rating.
 
@@ -30,7 +34,7 @@ def write_partitioned_by_rating(
 
 
 def write_single_csv(
-    df: DataFrame, path: str, order: Sequence[Column | str], mode: str = "overwrite"
+    df: DataFrame, path: str, order: Sequence[Column | str], mode: str = "errorifexists"
 ) -> None:
     """Write one headerless CSV file whose rows follow ``order``.
 
@@ -50,13 +54,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     )
 
 
-def write_text_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame as plain text lines."""
     lines.write.mode(mode).text(path)
 
 
 def write_rating_folders_as_text(
-    df: DataFrame, path: str, value: Column, mode: str = "overwrite"
+    df: DataFrame, path: str, value: Column, mode: str = "errorifexists"
 ) -> None:
     """One text folder per star rating, each line built by ``value``."""
     df.select("star_rating", value.alias("value")).write.mode(mode).partitionBy(
