@@ -175,10 +175,34 @@ def topic_model(reviews: DataFrame, stop_words=None, k: int = 10, seed: int = 7)
     )
 
 
-def word_embeddings(reviews: DataFrame, stop_words=None, size: int = 50, min_count: int = 5, seed: int = 7) -> DataFrame:
-    """A vector per frequent body word (Word2Vec skip-gram); ``word``, ``vector``."""
+def keep_frequent_words(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """Restrict each ``words`` list to the ``max_words`` most frequent words, in order.
+
+    The vocabulary is chosen by a distributed count and a bounded top-k, and
+    the lists are filtered through a broadcast join against it, so whatever
+    a model later keeps per word is bounded by ``max_words``.
+    """
+    positioned = rows.select("doc", F.posexplode("words").alias("pos", "word"))
+    counts = positioned.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    vocabulary = counts.orderBy(F.desc("n"), F.asc("word")).limit(max_words).select("word")
+    kept = positioned.join(F.broadcast(vocabulary), "word")
+    return kept.groupBy("doc").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda e: e["word"]).alias("words")
+    )
+
+
+def word_embeddings(
+    reviews: DataFrame, stop_words=None, size: int = 50, min_count: int = 5, seed: int = 7,
+    max_words: int = 100_000,
+) -> DataFrame:
+    """A vector per frequent body word (Word2Vec skip-gram); ``word``, ``vector``.
+
+    At most ``max_words`` words (the most frequent ones) are learned, which
+    bounds the vocabulary Word2Vec gathers and the model it broadcasts.
+    """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
-    rows = rows.select("words").persist(TRAINING_LEVEL)
+    rows = rows.select(F.monotonically_increasing_id().alias("doc"), "words")
+    rows = keep_frequent_words(rows, max_words, min_count).persist(TRAINING_LEVEL)
     model = Word2Vec(
         vectorSize=size, minCount=min_count, inputCol="words", outputCol="v", seed=seed, maxIter=2,
         numPartitions=max(1, reviews.sparkSession.sparkContext.defaultParallelism // 2),
