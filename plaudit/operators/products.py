@@ -5,19 +5,23 @@ exactly ``Y``) with a title count.  The report joins two aggregations that
 are both keyed by the title, so the join reuses their hash partitioning and
 adds no shuffle of its own:
 
-* statistics: one ``groupBy(product_title)`` for the review count and the
-  average rating (rounded half-up to one decimal), then the threshold;
+* statistics: the review count and the average rating (rounded half-up to
+  one decimal) per product, then the threshold;
 * words: long headline and body words that are not pieces of the product's
   own title are counted per (product, word), and every word tied at the
   product's maximum is kept through a rank filter.
 
+The report computes both from one scan and one aggregation (see
+:func:`product_review_report`); the smaller functions below compute each
+piece on its own.
+
 Title exclusion is tested inside each row, against the row's own title, so
 no list of title words is built, shuffled or broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import empty_words, long_words, review_keywords, tokenize_on_space
@@ -140,19 +144,68 @@ def product_review_report(
     at the product's top count gets a row, and products without any counted
     word are absent.  ``keys`` may add leading grouping columns (for example
     ``("marketplace", "product_title")`` for one report per marketplace).
+
+    The input is read and tokenized once: each review explodes into one
+    statistics entry (NULL word, its rating) plus one entry per keyword, and a
+    single aggregation keyed by (product, word) yields both the per-product
+    statistics and the word counts, which meet again in one window pass.
     """
-    verified = verified_reviews(reviews)
     keys = list(keys)
-    stats = (
-        verified.groupBy(*keys)
-        .agg(
-            round_avg_rating(F.avg("star_rating")).alias("avg_rating"),
-            F.count(F.lit(1)).alias("review_count"),
-        )
-        .where(F.col("review_count") >= min_reviews)
+    verified = verified_reviews(reviews)
+    no_rating = F.lit(None).cast("int")
+    entries = F.concat(
+        F.array(
+            F.struct(
+                F.lit(None).cast("string").alias("word"),
+                F.col("star_rating").alias("rating"),
+                F.lit(True).alias("stats"),
+            )
+        ),
+        F.transform(
+            long_words("review_headline", "review_body", min_length),
+            lambda w: F.struct(w.alias("word"), no_rating.alias("rating"), F.lit(False).alias("stats")),
+        ),
+    )
+    rows = verified.select(
+        *keys, tokenize_on_space("product_title").alias("_title_pieces"), entries.alias("_entries")
+    )
+    exploded = rows.select(*keys, "_title_pieces", F.explode("_entries").alias("e")).select(
+        *keys, "_title_pieces", "e.word", "e.rating", "e.stats"
+    )
+    # The halves are told apart by an aggregated flag rather than by the
+    # grouping key, so no filter is pushed below the aggregation and both
+    # halves reuse one shuffle.
+    counted = exploded.where(
+        F.col("stats") | ~F.array_contains("_title_pieces", F.col("word"))
+    ).groupBy(*keys, "word").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
+        F.max("stats").alias("is_stats"),
+    )
+    # Per product, the statistics entry ranks first and every word tied at
+    # the top count ranks second; a rank filter keeps just those rows (each
+    # task keeps its own leaders before the shuffle), and a second window
+    # over those few rows per product copies the statistics onto the words.
+    by_product = Window.partitionBy(*keys)
+    ranked = counted.withColumn(
+        "_rank", F.rank().over(by_product.orderBy(F.desc("is_stats"), F.desc("n")))
+    ).where(F.col("_rank") <= 2)
+
+    def from_stats(c: str) -> Column:
+        return F.max(F.when(F.col("is_stats"), F.col(c))).over(by_product)
+
+    joined = ranked.select(
+        *keys,
+        "word",
+        "is_stats",
+        F.col("n").alias("word_count"),
+        from_stats("n").alias("review_count"),
+        round_avg_rating(from_stats("rating_sum") / from_stats("rated")).alias("avg_rating"),
+    )
+    return joined.where(~F.col("is_stats") & (F.col("review_count") >= min_reviews)).select(
+        *keys, *REPORT_COLUMNS[1:]
     )
-    top = top_words_by_product(word_count_by_product(verified, min_length, keys), keys)
-    return top.join(stats, keys).select(*keys, *REPORT_COLUMNS[1:])
 
 
 def collect_product_words(verified: DataFrame, min_length: int = 5) -> DataFrame:
