@@ -146,42 +146,29 @@ def product_review_report(
     ``("marketplace", "product_title")`` for one report per marketplace).
 
     The input is read and tokenized once: each review explodes into one
-    statistics entry (NULL word, its rating) plus one entry per keyword, and a
+    statistics entry (a NULL word carrying its rating) plus one entry per keyword, and a
     single aggregation keyed by (product, word) yields both the per-product
     statistics and the word counts, which meet again in one window pass.
     """
     keys = list(keys)
     verified = verified_reviews(reviews)
-    no_rating = F.lit(None).cast("int")
-    entries = F.concat(
-        F.array(
-            F.struct(
-                F.lit(None).cast("string").alias("word"),
-                F.col("star_rating").alias("rating"),
-                F.lit(True).alias("stats"),
-            )
-        ),
-        F.transform(
-            long_words("review_headline", "review_body", min_length),
-            lambda w: F.struct(w.alias("word"), no_rating.alias("rating"), F.lit(False).alias("stats")),
-        ),
-    )
+    # A NULL entry in front of the keywords stands for the review itself.
+    entries = F.concat(F.array(F.lit(None).cast("string")), long_words("review_headline", "review_body", min_length))
     rows = verified.select(
-        *keys, tokenize_on_space("product_title").alias("_title_pieces"), entries.alias("_entries")
-    )
-    exploded = rows.select(*keys, "_title_pieces", F.explode("_entries").alias("e")).select(
-        *keys, "_title_pieces", "e.word", "e.rating", "e.stats"
+        *keys,
+        "star_rating",
+        tokenize_on_space("product_title").alias("_title_pieces"),
+        entries.alias("_entries"),
     )
-    # The halves are told apart by an aggregated flag rather than by the
-    # grouping key, so no filter is pushed below the aggregation and both
-    # halves reuse one shuffle.
+    exploded = rows.select(*keys, "star_rating", "_title_pieces", F.explode("_entries").alias("word"))
+    stats_entry = F.col("word").isNull()
     counted = exploded.where(
-        F.col("stats") | ~F.array_contains("_title_pieces", F.col("word"))
+        stats_entry | ~F.array_contains("_title_pieces", F.col("word"))
     ).groupBy(*keys, "word").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rated"),
-        F.max("stats").alias("is_stats"),
+        F.sum(F.when(stats_entry, F.col("star_rating"))).alias("rating_sum"),
+        F.count(F.when(stats_entry, F.col("star_rating"))).alias("rated"),
+        F.max(stats_entry).alias("is_stats"),
     )
     # Per product, the statistics entry ranks first and every word tied at
     # the top count ranks second; a rank filter keeps just those rows (each
