@@ -135,23 +135,14 @@ def modal_word_by_product(verified: DataFrame, min_length: int = 5) -> DataFrame
     )
 
 
-def product_review_report(
-    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5, keys=("product_title",)
-) -> DataFrame:
-    """Rounded average rating, review count and top title-free words per product.
-
-    Products need at least ``min_reviews`` verified reviews; every word tied
-    at the product's top count gets a row, and products without any counted
-    word are absent.  ``keys`` may add leading grouping columns (for example
-    ``("marketplace", "product_title")`` for one report per marketplace).
+def report_entry_counts(verified: DataFrame, min_length: int = 5, keys=("product_title",)) -> DataFrame:
+    """Per (product, word): ``n``, ``rating_sum``, ``rated`` and ``is_stats``.
 
-    The input is read and tokenized once: each review explodes into one
-    statistics entry (a NULL word carrying its rating) plus one entry per keyword, and a
-    single aggregation keyed by (product, word) yields both the per-product
-    statistics and the word counts, which meet again in one window pass.
+    Each verified review contributes one statistics entry (word NULL, with
+    ``n`` counting reviews and the rating sums) and one entry per keyword
+    occurrence, so one aggregation yields both halves of the report.
     """
     keys = list(keys)
-    verified = verified_reviews(reviews)
     # A NULL entry in front of the keywords stands for the review itself.
     entries = F.concat(F.array(F.lit(None).cast("string")), long_words("review_headline", "review_body", min_length))
     rows = verified.select(
@@ -162,7 +153,7 @@ def product_review_report(
     )
     exploded = rows.select(*keys, "star_rating", "_title_pieces", F.explode("_entries").alias("word"))
     stats_entry = F.col("word").isNull()
-    counted = exploded.where(
+    return exploded.where(
         stats_entry | ~F.array_contains("_title_pieces", F.col("word"))
     ).groupBy(*keys, "word").agg(
         F.count(F.lit(1)).alias("n"),
@@ -170,6 +161,25 @@ def product_review_report(
         F.count(F.when(stats_entry, F.col("star_rating"))).alias("rated"),
         F.max(stats_entry).alias("is_stats"),
     )
+
+
+def product_review_report(
+    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5, keys=("product_title",)
+) -> DataFrame:
+    """Rounded average rating, review count and top title-free words per product.
+
+    Products need at least ``min_reviews`` verified reviews; every word tied
+    at the product's top count gets a row, and products without any counted
+    word are absent.  ``keys`` may add leading grouping columns (for example
+    ``("marketplace", "product_title")`` for one report per marketplace).
+
+    The input is read and tokenized once: each review explodes into one
+    statistics entry (a NULL word carrying its rating) plus one entry per keyword, and a
+    single aggregation keyed by (product, word) yields both the per-product
+    statistics and the word counts, which meet again in one window pass.
+    """
+    keys = list(keys)
+    counted = report_entry_counts(verified_reviews(reviews), min_length, keys)
     # Per product, the statistics entry ranks first and every word tied at
     # the top count ranks second; a rank filter keeps just those rows (each
     # task keeps its own leaders before the shuffle), and a second window
