@@ -119,3 +119,29 @@ def test_latest_by_id_upsert_is_idempotent_and_resumable(spark, scratch_dir):
     assert table.committed_versions() == versions
     expected = Q.latest_by_review_id(parse_review_lines(lines)).select(*quality.LATEST_COLUMNS)
     assert normalize(table.read().select(*quality.LATEST_COLUMNS).collect()) == normalize(expected.collect())
+
+
+def test_text_line_helpers(spark, scratch_dir):
+    from plaudit.functions.parse import cast_columns
+    from plaudit.functions.text import key_rating, key_word, rating_word_key
+    from plaudit.sources.review_tsv import drop_header_lines, parse_tsv_fields, scan_text_lines
+
+    # Invented lines: a header repeated mid-file, a short line and a bad rating.
+    folder = os.path.join(scratch_dir, "lines")
+    os.makedirs(folder)
+    body = ["\t".join(["US", "1", "R1", "P1", "2", "Lamp", "Home", "4"]), "\t".join(["US", "2", "R2"]), "\t".join(["US", "3", "R3", "P3", "4", "Fan", "Home", "x"])]
+    with open(os.path.join(folder, "f.tsv"), "w") as f:
+        f.write("\n".join([HEADER_LINE, body[0], HEADER_LINE, body[1], body[2]]) + "\n")
+    lines = scan_text_lines(spark, folder)
+    assert lines.count() == 5 and lines.first().file_name.endswith("f.tsv")
+    kept = drop_header_lines(lines)
+    assert kept.count() == 3
+    fields = parse_tsv_fields(kept, {"review_id": 2, "product_title": 5, "star_rating": 7})
+    typed = cast_columns(fields, {"star_rating": "int"})
+    got = sorted((r.review_id, r.product_title, r.star_rating) for r in typed.collect())
+    assert got == [("R1", "Lamp", 4), ("R2", None, None), ("R3", "Fan", None)]
+    keys = spark.createDataFrame([(5, "great")], "star_rating INT, word STRING").select(
+        rating_word_key("star_rating", "word").alias("k")
+    )
+    row = keys.select("k", key_rating("k").alias("r"), key_word("k").alias("w")).first()
+    assert (row.k, row.r, row.w) == ("5great", "5", "great")
