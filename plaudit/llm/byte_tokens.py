@@ -1,23 +1,16 @@
-"""Token ids of whole texts under a byte-level BPE tokenizer file, memoized by word."""
+"""Token ids of whole texts under a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
 import json
-import re
-from array import array
 from functools import lru_cache
 
 import tiktoken
 
-from plaudit.llm.vocabulary import Memo, spaced_parts
-
 #: How a byte-level tokenizer cuts a text before merging: contractions, then
 #: letters, numbers and other signs with one leading space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: White space that is not a single sign between two words.
-_LOOSE_SPACE = re.compile(r"\s\s|^\s|\s$")
-
 
 def _byte_signs() -> dict[str, int]:
     """The printable sign that stands for each byte in a byte-level vocabulary file."""
@@ -41,22 +34,13 @@ class ByteTokenizer:
             for token, i in spec["model"]["vocab"].items()
             if token not in special
         }
-        self.special = tuple(special)
         self.encoding = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
-        self.parts = Memo(self._encode_part)
-
-    def _encode_part(self, part: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(" " + part)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; special strings become their ids."""
-        if _LOOSE_SPACE.search(text) or any(token in text for token in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        first, *rest = spaced_parts(text)
-        head = array("I", self.encoding.encode_ordinary(first)).tobytes()
-        return head + b"".join(map(self.parts.__getitem__, rest))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

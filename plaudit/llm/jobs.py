@@ -7,10 +7,15 @@ come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plaudit.llm.language import identify_languages
 from plaudit.llm.packing import pack_documents
 from plaudit.llm.piece_codec import round_trip_digests
+from plaudit.llm.quality import judge_quality
 from plaudit.llm.token_counts import count_tokens
+from plaudit.llm.top_inner_products import top_inner_products
+from plaudit.llm.toxicity import score_toxicity
 from plaudit.llm.vocabulary import tokenizer_bytes
 from plaudit.sources.tables import table_path
 
@@ -34,3 +39,25 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
     return round_trip_digests(documents(spark, data_dir), tokenizer_bytes(PIECE_MODEL))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the table of labels."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return score_toxicity(documents(spark, data_dir), labels)
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones."""
+    return identify_languages(documents(spark, data_dir))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return judge_quality(documents(spark, data_dir))
