@@ -6,12 +6,16 @@ come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.language import identify_languages
+from plaudit.llm.main_text import extract_main_text
 from plaudit.llm.packing import pack_documents
 from plaudit.llm.piece_codec import round_trip_digests
+from plaudit.llm.pseudonyms import pseudonymize
 from plaudit.llm.quality import judge_quality
 from plaudit.llm.token_counts import count_tokens
 from plaudit.llm.top_inner_products import top_inner_products
@@ -26,6 +30,27 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the pseudonyms, from the session's ``plaudit.pseudonyms.key``.
+
+    Runs with the same key give the same pseudonyms.  Without the setting, this
+    session gets a random key of its own.
+    """
+    if not spark.conf.get("plaudit.pseudonyms.key", None):
+        spark.conf.set("plaudit.pseudonyms.key", secrets.token_hex(16))
+    return spark.conf.get("plaudit.pseudonyms.key")
+
+
+def pseudonym_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data."""
+    return pseudonymize(documents(spark, data_dir), pseudonym_key(spark))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+
+
 def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds 4,096 tokens."""
     return count_tokens(documents(spark, data_dir), tokenizer_bytes(PIECE_MODEL))
