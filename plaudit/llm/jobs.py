@@ -11,6 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.llm.jaccard_groups import similar_groups
 from plaudit.llm.language import identify_languages
 from plaudit.llm.main_text import extract_main_text
 from plaudit.llm.packing import pack_documents
@@ -83,6 +84,11 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
 
 
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_groups(documents(spark, data_dir), size=3, percent=90)
+
+
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return judge_quality(documents(spark, data_dir))
