@@ -92,30 +92,6 @@ def long_words(headline: Column | str, body: Column | str, min_length: int = 5)
     return F.filter(pieces, lambda w: F.length(w) >= min_length)
 
 
-def review_keywords(
-    title: Column | str,
-    headline: Column | str,
-    body: Column | str,
-    min_length: int = 5,
-) -> Column:
-    """Long headline-then-body words that are not whole pieces of the title.
-
-    Headline and body are each space-tokenized; their pieces are kept in order
-    with repeats when they have at least ``min_length`` characters (code
-    points) and do not occur among the title's own space-tokenized pieces.
-    A NULL headline or body contributes nothing.
-    """
-    title_pieces = tokenize_on_space(title)
-    pieces = F.concat(
-        F.coalesce(tokenize_on_space(headline), empty_words()),
-        F.coalesce(tokenize_on_space(body), empty_words()),
-    )
-    return F.filter(
-        pieces,
-        lambda w: (F.length(w) >= min_length) & ~F.array_contains(title_pieces, w),
-    )
-
-
 def rating_word_key(star_rating: Column | str, word: Column | str) -> Column:
     """Pack a rating and a word into one key, e.g. ``5great``."""
     return F.concat(_col(star_rating).cast("string"), _col(word))

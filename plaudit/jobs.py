@@ -11,6 +11,7 @@ from plaudit.streaming import jobs as streaming
 
 JOBS = {
     "product_review_report": report.product_review_report_job,
+    "product_review_report_from_files": report.product_review_report_from_files,
     "product_review_report_typed": report.product_review_report_typed_job,
     "product_review_report_by_marketplace": report.product_review_report_by_marketplace_job,
     "product_review_counts": report.product_review_counts_job,

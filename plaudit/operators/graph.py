@@ -11,9 +11,9 @@ products would make that quadratic.
   reviewers: each power-iteration step is factored through the reviewers
   (two joins and two aggregations over the edge list).
 
-Each round's per-node vector is written to the shared checkpoint folder
-(a reliable checkpoint), so the plan's lineage stays one round long and a
-lost executor repeats at most the current round.
+Each round's per-node vector is written to the shared folder, so the plan's
+lineage stays one round long and a lost executor repeats at most the current
+round.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.sources.storage import cut_lineage
+from plaudit.sources.storage import store_rows
 
 
 def review_edges(reviews: DataFrame) -> DataFrame:
@@ -38,24 +38,21 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``min`` until a full round changes nothing.  Returns ``(right, component_id)``
     and the final left labels as ``(left, component_id)``.
     """
-    # The edge list, hash-partitioned once by each endpoint, so that in every
-    # round only the label vectors move.
-    by_right = cut_lineage(edges.repartition(right)).persist()
-    by_left = cut_lineage(edges.repartition(left)).persist()
-    labels = by_right.select(right).distinct().withColumn("component_id", F.col(right))
-    labels = cut_lineage(labels)
+    # Stored tables keep no partitioning, so Spark can split a hot node's edges.
+    edges = store_rows(edges, "edges")
+    labels = edges.select(right).distinct().withColumn("component_id", F.col(right))
+    labels = store_rows(labels, "labels")
     while True:
-        left_labels = (
-            by_right.join(labels, right)
-            .groupBy(left)
-            .agg(F.min("component_id").alias("component_id"))
+        left_labels = store_rows(
+            edges.join(labels, right).groupBy(left).agg(F.min("component_id").alias("component_id")),
+            "labels",
         )
         new_labels = (
-            by_left.join(left_labels, left)
+            edges.join(left_labels, left)
             .groupBy(right)
             .agg(F.min("component_id").alias("component_id"))
         )
-        new_labels = cut_lineage(new_labels)
+        new_labels = store_rows(new_labels, "labels")
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), right)
@@ -65,7 +62,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         )
         labels = new_labels
         if changed == 0:
-            return labels, cut_lineage(left_labels)
+            return labels, left_labels
 
 
 def customer_product_components(reviews: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def customer_product_components(reviews: DataFrame) -> DataFrame:
 
 
 def co_review_pagerank(
-    reviews: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 10_000
+    reviews: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Weighted PageRank of products linked by shared reviewers.
 
@@ -103,36 +100,37 @@ def co_review_pagerank(
     component's total exact from the first step.  Stops when no ``u`` moves
     by more than ``tolerance``; since ``u >= 1`` and each step contracts the
     error by ``damping``, the remaining relative error per score is about
-    ``tolerance * damping / (1 - damping)``.  ``max_rounds`` only guards
-    against a broken input and raises when reached.
+    ``tolerance * damping / (1 - damping)``.  Each round
+    shrinks the error, so the loop ends.
     """
-    edges = review_edges(reviews)
-    # Two copies of the edge list, hash-partitioned once by each endpoint: in
-    # every round only the small per-node vectors move to meet them.
-    by_product = cut_lineage(edges.repartition("product_id")).persist()
-    by_customer = cut_lineage(edges.repartition("customer_id")).persist()
-    customer_degree = by_customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_c"))
-    stats = cut_lineage(
-        by_customer.join(customer_degree, "customer_id")
+    # Stored tables keep no partitioning, so Spark can split a hot node's edges.
+    edges = store_rows(review_edges(reviews), "edges")
+    customer_degree = edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_c"))
+    stats = store_rows(
+        edges.join(customer_degree, "customer_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("d_c") - 1).alias("out_weight"), F.count(F.lit(1)).alias("n_q"))
+        .agg(F.sum(F.col("d_c") - 1).alias("out_weight"), F.count(F.lit(1)).alias("n_q")),
+        "co-review-stats",
     )
     linked = F.col("out_weight") > 0
-    state = cut_lineage(
+    state = store_rows(
         stats.select(
             "product_id",
             "out_weight",
             "n_q",
             F.when(linked, F.lit(1.0 / (1.0 - damping))).otherwise(F.lit(1.0)).alias("u"),
-        )
+        ),
+        "rank-start",
     )
-    for _ in range(max_rounds):
+    while True:
         x = state.select(
             "product_id",
             F.when(linked, F.col("u") / F.col("out_weight")).otherwise(F.lit(0.0)).alias("x"),
         )
-        s_c = by_product.join(x, "product_id").groupBy("customer_id").agg(F.sum("x").alias("s_c"))
-        received = by_customer.join(s_c, "customer_id").groupBy("product_id").agg(
+        s_c = store_rows(
+            edges.join(x, "product_id").groupBy("customer_id").agg(F.sum("x").alias("s_c")), "rank-shares"
+        )
+        received = edges.join(s_c, "customer_id").groupBy("product_id").agg(
             F.sum("s_c").alias("s_sum")
         )
         step = state.join(received, "product_id", "left").select(
@@ -149,10 +147,9 @@ def co_review_pagerank(
                 ).otherwise(F.lit(0.0))
             ).alias("u"),
         )
-        step = cut_lineage(step)
+        step = store_rows(step, "rank-step")
         moved = step.agg(F.max(F.abs(F.col("u") - F.col("u_old")))).collect()[0][0]
         state = step.drop("u_old")
         if moved is None or moved < tolerance:
             total = state.agg(F.sum("u")).scalar()
             return state.select("product_id", (F.col("u") / total).alias("rank_score"))
-    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")

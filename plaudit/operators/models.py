@@ -15,12 +15,10 @@ from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
-    CountVectorizer,
     Normalizer,
     OneHotEncoder,
     StringIndexer,
     VectorAssembler,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
@@ -28,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import rating_words, tokenize_on_punctuation
+from plaudit.sources.storage import store_rows
 
 TEXT_FEATURES = 1 << 16
 # Training rows are read by several fitting passes (IDF, indexers, the
@@ -35,6 +34,7 @@ TEXT_FEATURES = 1 << 16
 TRAINING_LEVEL = StorageLevel.MEMORY_AND_DISK
 HELPFULNESS_TEXT_FEATURES = 1 << 13
 CLUSTER_FEATURES = 1 << 14
+TOPIC_FEATURES = 1 << 15
 
 
 def is_test_row() -> F.Column:
@@ -145,75 +145,78 @@ def helpfulness_classifier(reviews: DataFrame, model_dir: str | None = None) ->
     )
 
 
-def body_words_without_stops(reviews: DataFrame, stop_words) -> DataFrame:
-    """Add ``words``: the body's non-stop words (rating-count tokenizer)."""
-    from plaudit.functions.text import DEFAULT_STOP_WORDS
+def body_words_without_stops(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``words``: the body's words that are not in the ``stop_words`` table.
 
-    stops = list(DEFAULT_STOP_WORDS) if stop_words is None else list(stop_words)
-    return reviews.withColumn(
-        "words", F.filter(rating_words("review_body"), lambda w: ~w.isin(stops) & (F.length(w) > 2))
-    )
+    A stop-word list is kept by hand and small, so it travels inside the plan.
+    """
+    stops = [row.word for row in stop_words.select("word").distinct().collect() if row.word]
+    return reviews.withColumn("words", F.filter(rating_words("review_body"), lambda w: ~w.isin(stops)))
 
 
-def topic_model(reviews: DataFrame, stop_words=None, k: int = 10, seed: int = 7) -> DataFrame:
+def topic_model(
+    reviews: DataFrame, stop_words: DataFrame, k: int = 10, features: int = TOPIC_FEATURES, seed: int = 7
+) -> DataFrame:
     """Latent topics of review bodies (online LDA); each review's topic mixture.
 
-    Returns ``review_id``, ``top_topic`` and ``topic_mixture`` (k weights
-    summing to 1); a review with none of the modelled words gets NULLs.
+    Words are hashed, so none is left out, and every step learns from all
+    reviews.  Returns ``review_id``, ``top_topic`` and ``topic_mixture`` (k weights
+    summing to 1); a review without words has an even mixture and no top topic.
     """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
-    rows = rows.select("review_id", "words").persist(TRAINING_LEVEL)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=20_000, minDF=5)
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts")
-    model = Pipeline(stages=[vectorizer, lda]).fit(rows)
+    rows = store_rows(rows.select("review_id", "words"), "topic-words")
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
+    lda = LDA(k=k, maxIter=20, optimizer="online", subsamplingRate=1.0, seed=seed, featuresCol="counts")
+    model = Pipeline(stages=[counts, lda]).fit(rows)
     mixture = vector_to_array("topicDistribution")
-    has_words = F.aggregate(mixture, F.lit(0.0), lambda acc, x: acc + x) > 0
+    has_words = F.size("words") > 0
     return model.transform(rows).select(
         "review_id",
         F.when(has_words, F.array_position(mixture, F.array_max(mixture)).cast("int")).alias("top_topic"),
-        F.when(has_words, mixture).alias("topic_mixture"),
-    )
-
-
-def keep_frequent_words(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """Restrict each ``words`` list to the ``max_words`` most frequent words, in order.
-
-    The vocabulary is chosen by a distributed count and a bounded top-k, and
-    the lists are filtered through a broadcast join against it, so whatever
-    a model later keeps per word is bounded by ``max_words``.
-    """
-    positioned = rows.select("doc", F.posexplode("words").alias("pos", "word"))
-    counts = positioned.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
-    vocabulary = counts.orderBy(F.desc("n"), F.asc("word")).limit(max_words).select("word")
-    kept = positioned.join(F.broadcast(vocabulary), "word")
-    return kept.groupBy("doc").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda e: e["word"]).alias("words")
+        F.when(has_words, mixture).otherwise(F.array_repeat(F.lit(1.0 / k), k)).alias("topic_mixture"),
     )
 
 
 def word_embeddings(
-    reviews: DataFrame, stop_words=None, size: int = 50, min_count: int = 5, seed: int = 7,
-    max_words: int = 100_000,
+    reviews: DataFrame, stop_words: DataFrame, size: int = 128, min_count: int = 5, window: int = 2
 ) -> DataFrame:
-    """A vector per frequent body word (Word2Vec skip-gram); ``word``, ``vector``.
+    """A vector per word with at least ``min_count`` uses; ``word``, ``vector`` of length 1.
 
-    At most ``max_words`` words (the most frequent ones) are learned, which
-    bounds the vocabulary Word2Vec gathers and the model it broadcasts.
+    A word is described by its neighbours: those up to ``window`` places away are
+    hashed into ``size`` buckets and counted, and each count is weighted by how
+    far it exceeds what the bucket's overall share would give (positive pointwise
+    mutual information).  Words used alike have alike neighbours and so alike
+    vectors.  All of it is counting, with no vocabulary or model on the driver.
     """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
-    rows = rows.select(F.monotonically_increasing_id().alias("doc"), "words")
-    rows = keep_frequent_words(rows, max_words, min_count).persist(TRAINING_LEVEL)
-    model = Word2Vec(
-        vectorSize=size, minCount=min_count, inputCol="words", outputCol="v", seed=seed, maxIter=2,
-        numPartitions=max(1, reviews.sparkSession.sparkContext.defaultParallelism // 2),
-    ).fit(rows)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    placed = rows.select("words", F.posexplode("words").alias("at", "word"))
+    near = F.concat(
+        F.slice("words", F.greatest(F.col("at") + 1 - window, F.lit(1)), F.least("at", F.lit(window))),
+        F.slice("words", F.col("at") + 2, F.lit(window)),
+    )
+    bucket = F.pmod(F.xxhash64("neighbour"), F.lit(size)).cast("int").alias("bucket")
+    pairs = placed.select("word", F.explode_outer(near).alias("neighbour")).select("word", bucket)
+    counts = store_rows(pairs.groupBy("word", "bucket").agg(F.count("*").alias("n")), "word-neighbours")
+    uses = placed.groupBy("word").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_count)
+    buckets = {row.bucket: row.n for row in counts.groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
+    total = sum(buckets.values()) or 1
+    shares = F.array(*(F.lit(max(1, buckets.get(i, 0)) / total) for i in range(size)))
+    by_word = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("near"), F.sum("n").alias("all")
+    )
+    excess = F.transform(
+        shares,
+        lambda share, i: F.greatest(F.lit(0.0), F.log(F.coalesce(F.try_element_at("near", i), F.lit(0)) / F.col("all") / share + 1e-9)),
+    )
+    weighted = by_word.join(uses, "word").select("word", excess.alias("vector"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    return weighted.select("word", F.transform("vector", lambda x: x / F.greatest(norm, F.lit(1e-12))).alias("vector"))
 
 
 def kmeans_clusters(reviews: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster reviews by normalized TF-IDF of their words; ``review_id``, ``cluster``."""
     rows = review_text_tokens(reviews.where(F.col("review_body").isNotNull()))
-    rows = rows.select("review_id", "tokens").persist(TRAINING_LEVEL)
+    rows = store_rows(rows.select("review_id", "tokens"), "cluster-tokens")
     stages = _text_stages(CLUSTER_FEATURES) + [
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"),

@@ -1,14 +1,10 @@
-"""Near-duplicate review bodies: MinHash bands and connected components.
+"""Near-duplicate review bodies: MinHash bands, one comparison per band key, components.
 
-No pair of reviews is ever formed.  Identical bodies are first collapsed to
-one row per distinct body (a body copied a million times is one row after
-map-side aggregation).  Each distinct body gets a one-permutation MinHash
-signature over its word 3-shingles, cut into bands; a body and each of its band keys form the
-edges of a bipartite graph, and bodies that share any band key end up in one
-component (minimum-label propagation, as for the reviewer-product graph).
-Finally every body is checked against its component's representative with
-the signature agreement (an estimate of Jaccard similarity); bodies below the
-threshold leave the group.  Groups are then expanded back to reviews.
+Identical bodies are first collapsed to one row per distinct body.  Each distinct
+body gets a MinHash signature of its word 3-shingles, cut into bands.  In every
+band, a body is compared only with the smallest body that shares its band key,
+so no pairs of a large group are formed; comparisons above the threshold are
+links, and linked bodies form groups, which are then expanded back to reviews.
 """
 
 from __future__ import annotations
@@ -18,13 +14,11 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import tokenize_on_punctuation
 from plaudit.operators.graph import bipartite_components
-from plaudit.sources.storage import cut_lineage
+from plaudit.sources.storage import store_rows
 
-BANDS = 8
-ROWS_PER_BAND = 4
+BANDS = 16
+ROWS_PER_BAND = 2
 SHINGLE_WORDS = 3
-# Bin value for a bin that no shingle of a short body falls into.
-EMPTY_BIN = -1
 
 
 def shingle_rows(bodies: DataFrame, key: str = "body_key") -> DataFrame:
@@ -44,19 +38,13 @@ def shingle_rows(bodies: DataFrame, key: str = "body_key") -> DataFrame:
 
 
 def minhash_signatures(bodies: DataFrame, length: int, key: str = "body_key") -> DataFrame:
-    """``(key, sig)``: one-permutation MinHash signatures of ``length`` bins.
+    """``(key, sig)``: the smallest of each of ``length`` seeded hashes over a body's shingles.
 
-    Each shingle is hashed once; the hash picks its bin and competes for that
-    bin's minimum.  Only ``length`` values per body leave each task.
+    Every place of a signature is filled, however short the body.
     """
     hashed = shingle_rows(bodies, key).select(key, F.xxhash64("shingle").alias("h"))
-    bins = hashed.groupBy(key, F.pmod("h", F.lit(length)).alias("bin")).agg(F.min("h").alias("h"))
-    per_body = bins.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(length - 1)),
-        lambda i: F.coalesce(F.element_at("m", i.cast("bigint")), F.lit(EMPTY_BIN).cast("bigint")),
-    )
-    return per_body.select(key, sig.alias("sig"))
+    least = hashed.groupBy(key).agg(*(F.min(F.xxhash64(F.lit(i), "h")).alias(f"m{i}") for i in range(length)))
+    return least.select(key, F.array(*(f"m{i}" for i in range(length))).alias("sig"))
 
 
 def near_duplicate_groups(
@@ -68,44 +56,54 @@ def near_duplicate_groups(
     """Reviews whose bodies nearly match another body (estimated Jaccard >= ``threshold``).
 
     Returns ``review_id``, ``product_id``, ``group_id`` (the group's smallest
-    body key), ``group_size`` (reviews in the group) and ``similarity``
-    (estimated Jaccard with the group's representative body); only groups of
-    two or more reviews appear.
+    body key), ``group_size`` (reviews in the group) and ``similarity`` (the
+    best estimated Jaccard with another body of the group; 1 for a body that
+    occurs in several reviews); only groups of two or more reviews appear.
     """
     length = bands * rows_per_band
     with_key = reviews.where(
         F.col("review_body").isNotNull() & (F.length(F.trim("review_body")) > 0)
-    ).withColumn("body_key", F.sha2("review_body", 256))
+    ).select("review_id", "product_id", "review_body", F.sha2("review_body", 256).alias("body_key"))
     bodies = with_key.groupBy("body_key").agg(F.first("review_body").alias("review_body"))
-    signed = cut_lineage(minhash_signatures(bodies, length))
-    band_keys = signed.select(
-        "body_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
-    ).select("body_key", F.concat_ws(":", "band", "bucket").alias("bucket"))
-    labels, _ = bipartite_components(band_keys, "bucket", "body_key")
-    members_sig = labels.join(signed, "body_key").select(
-        "body_key", F.col("component_id").alias("group_id"), "sig"
+    signed = store_rows(minhash_signatures(bodies, length), "signatures")
+    band_key = F.array(
+        *(F.xxhash64(F.lit(b), F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands))
+    )
+    keyed = signed.select("body_key", F.explode(band_key).alias("band_key"))
+    smallest = store_rows(keyed.groupBy("band_key").agg(F.min("body_key").alias("other")), "band-keys")
+    pairs = keyed.join(smallest, "band_key").where("other <> body_key").select("body_key", "other").distinct()
+    agreement = F.size(F.filter(F.arrays_zip("sig", "other_sig"), lambda p: p["sig"] == p["other_sig"])) / length
+    links = store_rows(
+        pairs.join(signed, "body_key")
+        .join(signed.select(F.col("body_key").alias("other"), F.col("sig").alias("other_sig")), "other")
+        .select("body_key", "other", agreement.alias("similarity"))
+        .where(F.col("similarity") >= threshold),
+        "body-links",
     )
-    rep_sig = signed.select(F.col("body_key").alias("group_id"), F.col("sig").alias("rep_sig"))
-    agreement = F.aggregate(
-        F.zip_with("sig", "rep_sig", lambda a, b: F.when(a == b, 1).otherwise(0)),
-        F.lit(0),
-        lambda acc, x: acc + x,
-    ) / F.lit(length)
-    verified = (
-        members_sig.join(rep_sig, "group_id")
-        .select("body_key", "group_id", agreement.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    ends = links.select("other", "body_key").union(links.select("other", "other"))
+    labels, _ = bipartite_components(ends.distinct(), "other", "body_key")
+    best = (
+        links.select("body_key", "similarity")
+        .union(links.select("other", "similarity"))
+        .groupBy("body_key")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    members = with_key.join(verified, "body_key").select(
-        "review_id", "product_id", "group_id", "similarity"
+    repeated = store_rows(with_key.groupBy("body_key").agg(F.count("*").alias("copies")), "body-copies")
+    members = (
+        with_key.select("review_id", "product_id", "body_key")
+        .join(repeated, "body_key")
+        .join(labels, "body_key", "left")
+        .join(best, "body_key", "left")
+        .where((F.col("copies") > 1) | F.col("component_id").isNotNull())
+        .select(
+            "review_id",
+            "product_id",
+            F.coalesce("component_id", "body_key").alias("group_id"),
+            F.when(F.col("copies") > 1, 1.0).otherwise(F.col("similarity")).alias("similarity"),
+        )
     )
-    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return members.join(sizes.where(F.col("group_size") >= 2), "group_id").select(
+    members = store_rows(members, "group-members")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "group_id").select(
         "review_id", "product_id", "group_id", "group_size", "similarity"
     )

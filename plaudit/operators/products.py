@@ -1,19 +1,9 @@
 """Per-product review statistics and the product review report.
 
 A product is its raw, case-sensitive title.  Only verified reviews (flag
-exactly ``Y``) with a title count.  The report joins two aggregations that
-are both keyed by the title, so the join reuses their hash partitioning and
-adds no shuffle of its own:
-
-* statistics: the review count and the average rating (rounded half-up to
-  one decimal) per product, then the threshold;
-* words: long headline and body words that are not pieces of the product's
-  own title are counted per (product, word), and every word tied at the
-  product's maximum is kept through a rank filter.
-
-The report computes both from one scan and one aggregation (see
-:func:`product_review_report`); the smaller functions below compute each
-piece on its own.
+exactly ``Y``) with a title count.  The report takes each product's statistics
+and its most frequent words from one scan and one aggregation (see
+:func:`product_review_report`); the smaller functions compute each piece alone.
 
 Title exclusion is tested inside each row, against the row's own title, so
 no list of title words is built, shuffled or broadcast.
@@ -24,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import empty_words, long_words, review_keywords, tokenize_on_space
-from plaudit.operators.ranking import top_one, top_with_ties
+from plaudit.functions.text import empty_words, long_words, tokenize_on_space
+from plaudit.operators.ranking import top_k, top_one, top_with_ties
+from plaudit.sources.storage import store_rows
 
 REPORT_COLUMNS = ("product_title", "avg_rating", "review_count", "word", "word_count")
 
@@ -97,8 +88,14 @@ def keyword_rows(verified: DataFrame, min_length: int = 5, keys=("product_title"
 
 def review_keywords_table(verified: DataFrame, min_length: int = 5) -> DataFrame:
     """Per review: its keywords, headline words first, in order, repeats kept."""
-    words = review_keywords("product_title", "review_headline", "review_body", min_length)
-    return verified.select("review_id", "product_title", words.alias("words"))
+    rows = verified.select(
+        "review_id",
+        "product_title",
+        tokenize_on_space("product_title").alias("_title_pieces"),
+        long_words("review_headline", "review_body", min_length).alias("_words"),
+    )
+    words = F.filter("_words", lambda word: ~F.array_contains("_title_pieces", word))
+    return rows.select("review_id", "product_title", words.alias("words"))
 
 
 def word_count_by_product(verified: DataFrame, min_length: int = 5, keys=("product_title",)) -> DataFrame:
@@ -110,18 +107,6 @@ def word_count_by_product(verified: DataFrame, min_length: int = 5, keys=("produ
     )
 
 
-def max_word_count_by_product(counts: DataFrame) -> DataFrame:
-    """Each product's highest keyword count."""
-    return counts.groupBy("product_title").agg(F.max("word_count").alias("word_count"))
-
-
-def join_max_count_words(counts: DataFrame, maxima: DataFrame) -> DataFrame:
-    """All words whose count equals their product's maximum (join form of the tie rule)."""
-    return counts.join(maxima, ["product_title", "word_count"]).select(
-        "product_title", "word", "word_count"
-    )
-
-
 def top_words_by_product(counts: DataFrame, keys=("product_title",)) -> DataFrame:
     """Every word tied at its product's maximum count."""
     return top_with_ties(counts, list(keys), [F.desc("word_count")])
@@ -240,11 +225,9 @@ def distinct_product_words(verified: DataFrame, min_length: int = 5) -> DataFram
 
 def tfidf_top_words_by_product(verified: DataFrame, k: int = 3, min_length: int = 5) -> DataFrame:
     """Per product, the ``k`` keywords with the highest tf * ln(n / df)."""
-    from plaudit.operators.ranking import top_k
-
-    counts = word_count_by_product(verified, min_length)
+    counts = store_rows(word_count_by_product(verified, min_length), "product-word-counts")
     n_products = counts.select(F.countDistinct("product_title")).scalar()
-    df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    df = store_rows(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-products")
     scored = counts.join(df, "word").select(
         "product_title",
         "word",
@@ -253,85 +236,3 @@ def tfidf_top_words_by_product(verified: DataFrame, k: int = 3, min_length: int
     return top_k(scored, ["product_title"], [F.desc("score"), F.asc("word")], k).select(
         "product_title", F.col("rank").cast("int").alias("rank"), "word", "score"
     )
-
-
-# Building blocks of the report in their join form.  The report itself tests
-# title words inside each row; these forms serve callers whose title words or
-# counts arrive as separate tables, and state the same rules as joins.
-
-
-def explode_words(df: DataFrame, words_col: str, keys=("product_title",)) -> DataFrame:
-    """One ``(keys..., word)`` row per element of an array column; NULL arrays give none."""
-    return df.select(*keys, F.explode(words_col).alias("word"))
-
-
-def filter_min_word_length(words: DataFrame, min_length: int = 5) -> DataFrame:
-    """Keep words of at least ``min_length`` characters (code points)."""
-    return words.where(F.length("word") >= min_length)
-
-
-def union_review_words(verified: DataFrame) -> DataFrame:
-    """UNION ALL of space-tokenized headline words and body words per product."""
-    headline = verified.select("product_title", tokenize_on_space("review_headline").alias("w"))
-    body = verified.select("product_title", tokenize_on_space("review_body").alias("w"))
-    return explode_words(headline, "w").unionByName(explode_words(body, "w"))
-
-
-def title_words(verified: DataFrame) -> DataFrame:
-    """Distinct ``(product_title, word)`` pieces of every product's own title."""
-    titles = verified.select("product_title").distinct()
-    return explode_words(titles.withColumn("w", tokenize_on_space("product_title")), "w").distinct()
-
-
-def anti_join_title_words(words: DataFrame, titles: DataFrame) -> DataFrame:
-    """Remove words that are a piece of their product's title; other repeats stay."""
-    return words.join(titles, ["product_title", "word"], "left_anti")
-
-
-def join_frequent_products(verified: DataFrame, counts: DataFrame) -> DataFrame:
-    """Keep reviews of products present in ``counts`` and add their ``review_count``."""
-    return verified.join(counts, "product_title", "inner")
-
-
-def product_rating_stats_sql(reviews_with_counts: DataFrame, view: str = "frequent_product_reviews") -> DataFrame:
-    """Average rating and review count per product, through a temporary view and SQL."""
-    reviews_with_counts.createOrReplaceTempView(view)
-    return reviews_with_counts.sparkSession.sql(
-        f"SELECT product_title, avg(star_rating) AS avg_rating, "
-        f"first(review_count) AS review_count FROM {view} GROUP BY product_title"
-    )
-
-
-def join_product_stats(top_words: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach each product's rounded rating and count to its top words."""
-    return top_words.join(stats, "product_title", "inner").select(
-        "product_title",
-        round_avg_rating(F.col("avg_rating")).alias("avg_rating"),
-        "review_count",
-        "word",
-        "word_count",
-    )
-
-
-def sort_product_report(report: DataFrame) -> DataFrame:
-    """Order the report: rounded rating, then review count (both descending), title, word."""
-    return report.orderBy(*report_order())
-
-
-def product_review_report_by_joins(
-    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5
-) -> DataFrame:
-    """The product report composed from its join-form steps.
-
-    Threshold join, union of headline and body words, length filter,
-    anti-join with title words, counts, join on the per-product maximum, SQL
-    statistics and the final join.  Returns the same rows as
-    :func:`product_review_report`.
-    """
-    verified = verified_reviews(reviews)
-    frequent = join_frequent_products(verified, product_review_counts(verified, min_reviews))
-    words = filter_min_word_length(union_review_words(frequent), min_length)
-    kept = anti_join_title_words(words, title_words(frequent))
-    counts = kept.groupBy("product_title", "word").agg(F.count(F.lit(1)).alias("word_count"))
-    top = join_max_count_words(counts, max_word_count_by_product(counts))
-    return join_product_stats(top, product_rating_stats_sql(frequent))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.operators.ranking import top_k
+from plaudit.sources.storage import store_rows
 
 
 def _verified() -> Column:
@@ -145,7 +146,8 @@ def customer_rating_deviation(reviews: DataFrame, min_reviews: int = 5) -> DataF
     pairs = rated.groupBy("customer_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("star_rating").alias("rating_sum")
     )
-    joined = pairs.join(product_mean, "product_id")
+    # Stored, both sides reach the join by plain shuffles, so Spark can split a hot product.
+    joined = store_rows(pairs, "rated-pairs").join(store_rows(product_mean, "product-means"), "product_id")
     return (
         joined.groupBy("customer_id")
         .agg(

@@ -30,12 +30,12 @@ def helpfulness_classifier_job(spark: SparkSession, data_dir: str, output_dir: s
 
 def review_topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent topics of review bodies and each review's topic mixture."""
-    return M.topic_model(_reviews(spark, data_dir))
+    return M.topic_model(_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
 def word_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned vector for every frequent review word."""
-    return M.word_embeddings(_reviews(spark, data_dir))
+    return M.word_embeddings(_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
 def review_kmeans_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The two-stage form keeps the classic shape of a counting job followed by an
 arg-max job, but as Spark stages: the counts are stored as ``key<TAB>count``
-text (which also cuts the lineage between the stages), read back, and the
-top word of each rating is written into one folder per rating.
+text beside the table that the second stage reads, and the top word of each rating is written into one folder per rating.
 """
 
 from __future__ import annotations
@@ -13,17 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.parse import parse_integer
 from plaudit.operators import words as W
 from plaudit.plans.report import tsv_reviews
 from plaudit.sources.key_counts import (
     parse_key_count_lines,
-    scan_key_counts,
     split_rating_keys,
     write_key_counts,
 )
 from plaudit.sources.sinks import write_partitioned_by_rating, write_rating_folders_as_text
-from plaudit.sources.storage import new_run_dir
+from plaudit.sources.storage import new_run_dir, store_rows
 from plaudit.sources.tables import read_table
 
 
@@ -37,23 +34,20 @@ def word_count_by_rating_job(
     """Count non-stop body words per rating over raw TSV lines; store them as text.
 
     The output folder must not exist yet: earlier counts are never replaced.
-    Returns the counts read back from the stored files.
+    Returns the stored counts.
     """
     counts = W.word_count_by_rating(tsv_reviews(spark, data_dir), _stop_words(spark, data_dir))
-    out = output_dir or new_run_dir(spark, "word_count_by_rating")
-    write_key_counts(counts, out)
-    return split_rating_keys(scan_key_counts(spark, out))
-
-
-def read_rating_folders(spark: SparkSession, path: str) -> DataFrame:
-    """``(star_rating, word, word_count)`` from ``word<TAB>count`` folders per rating."""
-    lines = spark.read.text(path)
-    tab = F.instr("value", "\t")
-    return lines.select(
-        F.col("star_rating").cast("int").alias("star_rating"),
-        F.substring_index("value", "\t", 1).alias("word"),
-        parse_integer(F.substr(F.col("value"), tab + 1), "bigint").alias("word_count"),
-    )
+    stored = store_rows(counts, "rating-word-counts")
+    write_key_counts(stored, output_dir or new_run_dir(spark, "word_count_by_rating"))
+    return stored
+
+
+def _write_top_words(top: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``word<TAB>count`` lines into one folder per rating; return the stored rows."""
+    stored = store_rows(top, "top-words")
+    line = F.concat_ws("\t", "word", F.col("word_count").cast("string"))
+    write_rating_folders_as_text(stored, path, line, mode)
+    return stored
 
 
 def top_word_by_rating_job(
@@ -61,22 +55,18 @@ def top_word_by_rating_job(
 ) -> DataFrame:
     """Two-stage top word per rating over raw TSV lines.
 
-    Stage 1 stores rating-word counts as ``key<TAB>count`` lines; stage 2
-    reads them back, picks each rating's top word and writes one folder per
-    rating holding ``word<TAB>count``.  A rerun into the same folder replaces
-    the earlier output.
+    Stage 1 stores the rating-word counts, also as ``key<TAB>count`` lines;
+    stage 2 picks each rating's top word from the stored counts and writes one
+    folder per rating holding ``word<TAB>count``.  A rerun into the same folder
+    replaces the earlier output.
     """
     out = output_dir or new_run_dir(spark, "top_word_by_rating")
     counts_dir = os.path.join(out, "counts")
     result_dir = os.path.join(out, "top_word")
     counts = W.word_count_by_rating(tsv_reviews(spark, data_dir), _stop_words(spark, data_dir))
-    write_key_counts(counts, counts_dir, mode="overwrite")
-    top = W.argmax_word(split_rating_keys(scan_key_counts(spark, counts_dir)))
-    write_rating_folders_as_text(
-        top, result_dir, F.concat_ws("\t", "word", F.col("word_count").cast("string")),
-        mode="overwrite",
-    )
-    return read_rating_folders(spark, result_dir)
+    stored = store_rows(counts, "rating-word-counts")
+    write_key_counts(stored, counts_dir, mode="overwrite")
+    return _write_top_words(W.argmax_word(stored), result_dir, mode="overwrite")
 
 
 def argmax_word_by_rating_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,11 +77,7 @@ def argmax_word_by_rating_job(spark: SparkSession, data_dir: str, output_dir: st
     """
     lines = read_table(spark, data_dir, "word_count_lines")
     top = W.argmax_word(split_rating_keys(parse_key_count_lines(lines, "line")))
-    out = output_dir or new_run_dir(spark, "argmax_word_by_rating")
-    write_rating_folders_as_text(
-        top, out, F.concat_ws("\t", "word", F.col("word_count").cast("string"))
-    )
-    return read_rating_folders(spark, out)
+    return _write_top_words(top, output_dir or new_run_dir(spark, "argmax_word_by_rating"))
 
 
 def top_word_by_rating_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:

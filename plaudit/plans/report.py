@@ -9,25 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.operators import products as P
-from plaudit.sources.review_tsv import parse_review_lines
-from plaudit.sources.sinks import read_csv, write_single_csv
-from plaudit.sources.storage import new_run_dir
+from plaudit.sources.review_tsv import parse_review_lines, scan_reviews_tsv
+from plaudit.sources.sinks import write_single_csv
+from plaudit.sources.storage import new_run_dir, store_rows
 from plaudit.sources.tables import read_table
 
-REPORT_SCHEMA = (
-    "product_title STRING, avg_rating DOUBLE, review_count BIGINT, word STRING, word_count BIGINT"
-)
-
-
 def tsv_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews parsed from the raw TSV lines table (headers and empty lines skipped)."""
     return parse_review_lines(read_table(spark, data_dir, "review_tsv_lines"))
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Write the report as one sorted headerless CSV file and read it back."""
-    write_single_csv(report, path, P.report_order(), mode="overwrite")
-    return read_csv(report.sparkSession, path, REPORT_SCHEMA)
+    """Store the report, write it as one sorted headerless CSV file, and return the stored rows."""
+    stored = store_rows(report, "report-rows")
+    write_single_csv(stored, path, P.report_order(), mode="overwrite")
+    return stored
 
 
 def product_review_report_job(
@@ -39,6 +35,15 @@ def product_review_report_job(
     return write_report(report, output_dir or new_run_dir(spark, "product_review_report"))
 
 
+def product_review_report_from_files(
+    spark: SparkSession, files: str, output_dir: str | None = None,
+    min_reviews: int = 10, min_length: int = 5,
+) -> DataFrame:
+    """The flagship report from a folder of review TSV files with headers."""
+    report = P.product_review_report(scan_reviews_tsv(spark, files), min_reviews, min_length)
+    return write_report(report, output_dir or new_run_dir(spark, "product_review_report_from_files"))
+
+
 def product_review_report_typed_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None,
     min_reviews: int = 10, min_length: int = 5,

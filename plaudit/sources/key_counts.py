@@ -41,7 +41,7 @@ def split_rating_keys(key_counts: DataFrame) -> DataFrame:
 
 def scan_key_counts(spark: SparkSession, path: str) -> DataFrame:
     """Load saved ``key<TAB>count`` files as ``(key, word_count)``."""
-    return parse_key_count_lines(spark.read.text(path), "value")
+    return parse_key_count_lines(spark.read.text(path, lineSep="\n"), "value")
 
 
 def key_count_lines(counts: DataFrame) -> DataFrame:

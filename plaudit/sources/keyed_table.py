@@ -1,11 +1,11 @@
 """A keyed table that absorbs batches by upsert, stored as committed snapshots.
 
 Each merge writes a complete new snapshot ``v=<n>/rows`` together with the
-list of input files it has absorbed (``v=<n>/files``).  A snapshot counts
-only once its file list is fully written (Spark's ``_SUCCESS`` marker), so a
+last line it has absorbed of every input file (``v=<n>/files``).  A snapshot
+counts only once that list is fully written (Spark's ``_SUCCESS`` marker), so a
 job stopped mid-merge leaves the previous snapshot in force and a restart
-simply redoes the batch.  Files already absorbed are skipped, so rerunning a
-batch neither doubles nor changes anything.
+simply redoes the batch.  Lines already absorbed are skipped, so rerunning a
+batch changes nothing, and a file that has grown contributes its new lines.
 
 Readers always see one consistent snapshot; older snapshots stay in place
 until a retention job removes them.
@@ -17,6 +17,9 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plaudit.sources.storage import store_rows
 
 SNAPSHOT_PREFIX = "v="
 
@@ -70,24 +73,24 @@ class SnapshotTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(os.path.join(self._dir(v), "files"))
 
-    def merge(self, incoming: DataFrame, file_column: str = "file_name") -> DataFrame:
-        """Upsert the rows of files not absorbed yet; return the current rows.
+    def merge(self, incoming: DataFrame) -> DataFrame:
+        """Upsert the lines not absorbed yet; return the current rows.
 
-        ``incoming`` must carry ``file_column``.  Only whole files are absorbed:
-        rows of files the snapshot already lists are ignored.
+        ``incoming`` must carry ``file_name`` and ``line_no``.
         """
-        current = self.current_version()
-        files_seen = self.absorbed_files()
-        if files_seen is not None:
-            incoming = incoming.join(files_seen, file_column, "left_anti")
-        new_files = incoming.select(file_column).distinct()
-        if new_files.limit(1).count() == 0:
-            return self.read()
-        existing = self.read()
-        merged = self.merge_rows(incoming.limit(0) if existing is None else existing, incoming)
-        all_files = new_files if files_seen is None else files_seen.unionByName(new_files).distinct()
+        current, seen = self.current_version(), self.absorbed_files()
+        if seen is not None:
+            incoming = incoming.join(seen, "file_name", "left").where(
+                F.col("last_line").isNull() | (F.col("line_no") > F.col("last_line"))
+            ).drop("last_line")
+        incoming = store_rows(incoming, "keyed-table-batch")
+        if incoming.isEmpty():
+            return incoming if current is None else self.read()
+        last = incoming.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+        if seen is not None:
+            last = last.unionByName(seen).groupBy("file_name").agg(F.max("last_line").alias("last_line"))
+        existing = incoming.limit(0) if current is None else self.read()
         target = self._dir((current or 0) + 1)
-        merged.write.mode("overwrite").parquet(os.path.join(target, "rows"))
-        all_files.write.mode("overwrite").parquet(os.path.join(target, "files"))
+        self.merge_rows(existing, incoming).write.mode("overwrite").parquet(os.path.join(target, "rows"))
+        last.write.mode("overwrite").parquet(os.path.join(target, "files"))
         return self.read()
-

@@ -59,9 +59,6 @@ _SPARK_TYPES = {
 REVIEW_SCHEMA = T.StructType(
     [T.StructField(name, _SPARK_TYPES[t], True) for name, t in REVIEW_LAYOUT]
 )
-RAW_REVIEW_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in REVIEW_COLUMNS]
-)
 
 
 def strip_carriage_return(line: Column | str) -> Column:
@@ -224,28 +221,23 @@ def drop_header_lines(lines: DataFrame, header: str = HEADER_LINE, column: str =
 
 
 def scan_reviews_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read review TSV files into the typed review table.
+    """Read all review TSV files under ``path`` into the typed review table.
 
-    Quoting is off (a leading ``"`` in a title is text), every field is read
-    as text under the fixed layout and then typed with the strict parsers, and
-    header lines are dropped wherever they repeat.
+    Only line feeds end lines, and quoting is off (a leading ``"`` in a title is
+    text).  A file's first line is its header; every line of the file equal to
+    it is dropped.
     """
-    raw = spark.read.csv(
-        path,
-        schema=RAW_REVIEW_SCHEMA,
-        sep="\t",
-        header=False,
-        quote="",
-        escape="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        nullValue=None,
-        mode="PERMISSIVE",
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
     )
-    is_header = F.lit(True)
-    for name in REVIEW_COLUMNS:
-        is_header = is_header & (F.col(name) == name)
-    kept = raw.where(~F.coalesce(is_header, F.lit(False)))
-    return kept.select(
-        *[_typed_field(F.col(name), t).alias(name) for name, t in REVIEW_LAYOUT]
+    first = (
+        lines.where("start = 0")
+        .withColumn("order", F.monotonically_increasing_id())
+        .groupBy("file_name")
+        .agg(F.min_by("line", "order").alias("line"))
     )
+    headers = first.select("file_name", strip_carriage_return("line").alias("header"))
+    return parse_review_lines(lines, headers=headers).select(*REVIEW_COLUMNS)

@@ -19,7 +19,10 @@ CSV_ROUND_TRIP = {
     "ignoreTrailingWhiteSpace": False,
     "escape": '"',
     "quote": '"',
+    "lineSep": "\n",
 }
+# Reading: only an absent value is NULL; a quoted empty value is empty text.
+CSV_READ = CSV_ROUND_TRIP | {"nullValue": "\0"}
 
 
 def write_partitioned_by_rating(
@@ -49,7 +52,7 @@ def write_single_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read headerless CSV written by :func:`write_single_csv`."""
-    return spark.read.options(**CSV_ROUND_TRIP).csv(
+    return spark.read.options(**CSV_READ).csv(
         path, schema=schema, header=False, multiLine=True
     )
 

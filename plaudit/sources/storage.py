@@ -41,6 +41,18 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return path
 
 
+def store_rows(df: DataFrame, job_name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return the stored rows.
+
+    Later steps read the files instead of computing the rows again.  A stored
+    table also enters a join through a plain shuffle, which Spark can split when
+    one key holds many rows; the output of an aggregation it cannot.
+    """
+    path = new_run_dir(df.sparkSession, job_name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``SparkContext.checkpoint`` writes to the shared folder."""
     base = shared_dir(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import random
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -65,32 +66,65 @@ def test_helpfulness_auc(spark, scratch_dir):
     assert all(0.0 <= r.p_helpful <= 1.0 for r in scored)
 
 
-def test_unsupervised_models_cover_every_review(spark):
-    small = read_table(spark, data_dir("sf0.01"), "product_reviews")
-    with_body = small.where(F.col("review_body").isNotNull()).count()
-    topics = M.topic_model(small, k=5).collect()
-    assert len(topics) == with_body
-    mixtures = [r.topic_mixture for r in topics if r.topic_mixture is not None]
-    assert len(mixtures) > 0.9 * len(topics)
-    assert all(abs(sum(m) - 1.0) < 1e-6 for m in mixtures)
-    clusters = M.kmeans_clusters(small, k=4).collect()
-    assert len(clusters) == with_body and {r.cluster for r in clusters} <= set(range(4))
-    vectors = M.word_embeddings(small, size=16).collect()
-    assert vectors and all(len(r.vector) == 16 for r in vectors)
+def two_themes(spark):
+    """Made-up reviews about two themes that share no words."""
+    themes = ["lamp bright bulb light glow switch", "shoe sole lace heel walk comfy"]
+    draw = random.Random(3)
+    rows = [(f"R{i}", " ".join(draw.choices(themes[i % 2].split(), k=12))) for i in range(120)]
+    rows += [("RE", ""), ("RN", None)]
+    reviews = spark.createDataFrame(rows, "review_id STRING, review_body STRING").withColumn(
+        "review_headline", F.lit(None).cast("string")
+    )
+    return reviews, spark.createDataFrame([("the",)], "word STRING")
 
 
-def test_near_duplicates_found_without_false_groups(spark):
-    # Invented review bodies: an exact copy, a one-word edit of a long text,
-    # and unrelated texts.
-    base = " ".join(f"word{i}" for i in range(60))
-    edited = base.replace("word30", "changed")
+def separates(labels: dict) -> bool:
+    groups = [{label for name, label in labels.items() if int(name[1:]) % 2 == side} for side in (0, 1)]
+    return len(groups[0]) == len(groups[1]) == 1 and groups[0] != groups[1]
+
+
+def test_topics_and_clusters_separate_themes(spark):
+    reviews, stops = two_themes(spark)
+    topics = {r.review_id: r for r in M.topic_model(reviews, stops, k=2, features=256).collect()}
+    assert all(abs(sum(r.topic_mixture) - 1.0) < 1e-6 for r in topics.values())
+    empty = topics.pop("RE")
+    assert empty.top_topic is None and empty.topic_mixture == [0.5, 0.5]
+    assert len(topics) == 120 and separates({name: r.top_topic for name, r in topics.items()})
+    clusters = {r.review_id: r.cluster for r in M.kmeans_clusters(reviews, k=2).collect()}
+    clusters.pop("RE")
+    assert separates(clusters)
+
+
+def test_words_used_alike_have_close_vectors(spark):
+    # Made-up sentences in which "tv" and "radio" take the same places.
+    draw = random.Random(5)
+    rest = [f"w{i}" for i in range(40)]
     rows = [
-        ("R1", "P1", base), ("R2", "P2", base), ("R3", "P3", edited),
-        ("R4", "P4", " ".join(f"other{i}" for i in range(60))),
-        ("R5", "P5", "short and different"), ("R6", "P6", None), ("R7", "P7", "   "),
+        (" ".join([*draw.choices(rest, k=4), "watch", draw.choice(["tv", "radio"]), "evening", *draw.choices(rest, k=4)]),)
+        for _ in range(400)
     ]
-    df = spark.createDataFrame(rows, "review_id STRING, product_id STRING, review_body STRING")
+    reviews = spark.createDataFrame([*rows, ("once",)], "review_body STRING")
+    found = M.word_embeddings(reviews, spark.createDataFrame([("the",)], "word STRING"), size=64)
+    vectors = {r.word: r.vector for r in found.collect()}
+
+    def closeness(a: str, b: str) -> float:
+        return sum(x * y for x, y in zip(vectors[a], vectors[b]))
+
+    assert "once" not in vectors and {"tv", "radio", "watch", *rest} <= set(vectors)
+    others = sorted(closeness("tv", word) for word in rest)
+    assert closeness("tv", "radio") > max(0.6, others[-1])
+
+
+def test_near_duplicates_found_without_false_groups(spark):
+    # Made-up bodies: copies, a one-word edit of a long text, and unrelated short texts.
+    base = " ".join(f"word{i}" for i in range(60))
+    rows = [("R1", base), ("R2", base), ("R3", base.replace("word30", "changed"))]
+    rows += [("S1", "love this game"), ("S2", "broke on day one"), ("S3", "nice"), ("S4", None), ("S5", "   ")]
+    rows += [(f"C{i}", f"short body number {i // 2}") for i in range(400)]
+    df = spark.createDataFrame(rows, "review_id STRING, review_body STRING").withColumn("product_id", F.lit("P"))
     got = {r.review_id: r for r in near_duplicate_groups(df).collect()}
-    assert set(got) == {"R1", "R2", "R3"}
-    assert len({r.group_id for r in got.values()}) == 1
-    assert all(r.group_size == 3 for r in got.values())
+    assert set(got) == {"R1", "R2", "R3", *(f"C{i}" for i in range(400))}
+    assert len({got[name].group_id for name in ("R1", "R2", "R3")}) == 1
+    assert all(got[name].group_size == 3 for name in ("R1", "R2", "R3"))
+    assert all(got[f"C{i}"].group_id == got[f"C{i + 1}"].group_id for i in range(0, 400, 2))
+    assert max(r.group_size for r in got.values()) == 3

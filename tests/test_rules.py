@@ -168,16 +168,6 @@ def test_numeric_cells_keep_nan_and_null(spark):
     assert got[2].value == 100.0
 
 
-def test_join_form_of_ties_equals_rank_form(spark):
-    verified = P.verified_reviews(edge(spark))
-    counts = P.word_count_by_product(verified)
-    joined = P.join_max_count_words(counts, P.max_word_count_by_product(counts))
-    ranked = P.top_words_by_product(counts)
-    assert rows(joined, "product_title", "word") == rows(
-        ranked.select("product_title", "word", "word_count"), "product_title", "word"
-    )
-
-
 def test_keywords_keep_order_and_repeats(spark):
     df = spark.createDataFrame(
         [("R1", "Blue Kettle", "Y", "kettle works great", "Works great, works great!")],
@@ -186,24 +176,3 @@ def test_keywords_keep_order_and_repeats(spark):
     )
     got = P.review_keywords_table(df).collect()[0].words
     assert got == ["works", "great", "works", "great,", "works", "great!"]
-
-
-def test_join_form_of_the_report_equals_the_row_form(spark):
-    from conftest import data_dir, normalize
-    from plaudit.sources.tables import read_table
-
-    reviews = read_table(spark, data_dir("odd"), "product_reviews")
-    direct = P.product_review_report(reviews)
-    composed = P.product_review_report_by_joins(reviews)
-    assert normalize(composed.collect()) == normalize(direct.select(*composed.columns).collect())
-    sorted_rows = P.sort_product_report(direct).collect()
-    keys = [(-r.avg_rating, -r.review_count, r.product_title, r.word) for r in sorted_rows]
-    assert keys == sorted(keys)
-
-
-def test_title_anti_join_equals_in_row_keywords(spark):
-    verified = P.verified_reviews(edge(spark))
-    words = P.filter_min_word_length(P.union_review_words(verified))
-    joined = P.anti_join_title_words(words, P.title_words(verified))
-    in_row = P.keyword_rows(verified)
-    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, in_row.collect()))

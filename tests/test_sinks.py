@@ -45,7 +45,8 @@ def test_partitioned_by_rating_round_trip(spark, scratch_dir):
     back = back.withColumn("star_rating", F.col("star_rating").cast("int"))
     assert normalize(back.collect()) == normalize(reviews.collect())
     only_five = spark.read.parquet(path).where(F.col("star_rating") == 5)
-    assert "PartitionFilters: [isnotnull(star_rating" in only_five._jdf.queryExecution().executedPlan().toString() or only_five.count() == reviews.where("star_rating = 5").count()
+    assert "PartitionFilters: [isnotnull(star_rating" in only_five._jdf.queryExecution().toString()
+    assert only_five.count() == reviews.where("star_rating = 5").count()
 
 
 def test_single_csv_is_one_sorted_file_that_reads_back(spark, scratch_dir):
@@ -55,6 +56,9 @@ def test_single_csv_is_one_sorted_file_that_reads_back(spark, scratch_dir):
         (' "Unclosed', 4.5, 20, "alpha", 2),
         ("Plain", 5.0, 10, "zebra", 1),
         ("Plain", 5.0, 10, "apple", 1),
+        ("Top\rline", 5.0, 30, "first", 1),
+        ("", 4.0, 10, "empty", 1),
+        (None, None, 10, "absent", 1),
     ]
     schema = "product_title STRING, avg_rating DOUBLE, review_count BIGINT, word STRING, word_count BIGINT"
     df = spark.createDataFrame(rows, schema).repartition(3)
@@ -64,10 +68,13 @@ def test_single_csv_is_one_sorted_file_that_reads_back(spark, scratch_dir):
     assert len(glob.glob(f"{path}/part-*")) == 1
     back = [tuple(r) for r in read_csv(spark, path, schema).collect()]
     assert back == [
+        ("Top\rline", 5.0, 30, "first", 1),
         ("Plain", 5.0, 10, "apple", 1),
         ("Plain", 5.0, 10, "zebra", 1),
         (' "Unclosed', 4.5, 20, "alpha", 2),
         ('Say "Hi", Robot ', 4.5, 12, "gears", 3),
+        ("", 4.0, 10, "empty", 1),
+        (None, None, 10, "absent", 1),
     ]
 
 
@@ -115,6 +122,13 @@ def test_latest_by_id_upsert_is_idempotent_and_resumable(spark, scratch_dir):
     table = quality.latest_review_table(spark, table_dir)
     versions = table.committed_versions()
     assert len(versions) == 2
+    grown = lines.where(F.col("file_name") == files[0]).where("line_no = 2").withColumn("line_no", F.lit(10**6))
+    other = os.path.join(scratch_dir, "grown")
+    first = lines.where((F.col("file_name") == files[0]) & (F.col("line_no") < 50))
+    quality.upsert_review_lines(first, other)
+    renamed = grown.withColumn("line", F.regexp_replace("line", r"\tR[A-Z0-9]{13}\t", "\tRNEW\t"))
+    after = quality.upsert_review_lines(first.union(renamed), other)
+    assert after.where("review_id = 'RNEW'").count() == 1
     quality.upsert_review_lines(lines, table_dir)
     assert table.committed_versions() == versions
     expected = Q.latest_by_review_id(parse_review_lines(lines)).select(*quality.LATEST_COLUMNS)
