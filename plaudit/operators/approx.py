@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.ranking import top_k
 from plaudit.operators.words import rating_body_words
 
 # HyperLogLog precision (log2 of the register count): 12 gives about 1.6%
@@ -39,22 +38,21 @@ def approx_vocabulary_size_by_rating(
     )
 
 
-def approx_top_words_by_rating(reviews: DataFrame, stop_words, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent non-stop body words per rating, with their counts.
+def approx_top_words_by_rating(
+    reviews: DataFrame, stop_words, k: int = 10, counters: int = 10_000
+) -> DataFrame:
+    """The ``k`` most frequent non-stop body words per rating, with estimated counts.
 
-    Word counts are combined inside each task before the shuffle, then each
-    rating keeps its ``k`` leading words through a group limit, so per-task
-    memory holds only that task's distinct words (spilled when large) and the
-    final step sees ``k`` rows per rating and task.  The counts are exact,
-    which is within any error bound stated for an estimate.
+    A frequent-items sketch of at most ``counters`` words per rating and task is
+    all that is kept and shuffled.  An estimate is off by less than four parts in
+    ``counters`` of a rating's words.
     """
-    counts = (
+    top = F.expr(f"approx_top_k(word, {k}, {counters})").alias("top")
+    return (
         rating_body_words(reviews, stop_words)
-        .groupBy("star_rating", "word")
-        .agg(F.count(F.lit(1)).alias("est_count"))
-    )
-    return top_k(counts, ["star_rating"], [F.desc("est_count"), F.asc("word")], k).select(
-        "star_rating", "word", "est_count"
+        .groupBy("star_rating")
+        .agg(top)
+        .select("star_rating", F.inline("top").alias("word", "est_count"))
     )
 
 
