@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import tiktoken
 
+from plaudit.llm.vocabulary import once_per_worker
+
 #: How a byte-level tokenizer cuts a text before merging: contractions, then
 #: letters, numbers and other signs with one leading space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +44,6 @@ class ByteTokenizer:
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
 def byte_tokenizer(definition: bytes) -> ByteTokenizer:
     """The tokenizer of a file's bytes, built once per worker."""
-    return ByteTokenizer(definition)
+    return once_per_worker(("byte tokenizer", hash(definition)), lambda: ByteTokenizer(definition))

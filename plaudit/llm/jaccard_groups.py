@@ -26,14 +26,16 @@ from pyspark.sql.window import Window
 
 from plaudit.llm.components import connected_components
 from plaudit.llm.shingles import mixed, shingle_sets
-from plaudit.llm.vocabulary import ship
+from plaudit.llm.vocabulary import bound_batches, ship
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
 
 #: A shingle is frequent when at least this share of the documents hold it, so
 #: there are at most (mean shingles of a document) / FREQUENT of them.
 FREQUENT = 0.001
-PARITY_WORDS = 4  # of 64 bits
+#: 64-bit words of the parities that travel with every index entry, and of the
+#: finer ones that candidates are checked with before their sets are compared.
+PARITY_WORDS, FINE_WORDS = 4, 64
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
@@ -81,10 +83,10 @@ def index_entries(own: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[
     return np.concatenate([rare, mixed(mixed(often[left]) + often[right])]), len(rare)
 
 
-def _parities(own: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles fall into each of 64 * PARITY_WORDS hashed places."""
-    places = (own >> np.uint64(20)) % np.uint64(64 * PARITY_WORDS)
-    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+def _parities(own: np.ndarray, words: int) -> np.ndarray:
+    """Whether an odd number of shingles fall into each of 64 * ``words`` hashed places."""
+    places = (own >> np.uint64(20)) % np.uint64(64 * words)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -95,6 +97,16 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (percent * large <= 100 * small) & ((100 + percent) * differ <= (100 - percent) * (large + small))
 
 
+def _narrowed(pairs: DataFrame, originals: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that may still link by their finer parities."""
+    left, right = (originals.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("fine").alias(f"fine_{c}")) for c in "ab")
+    differ = F.aggregate(
+        F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    may_link = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(left, "a").join(right, "b").where(may_link).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets of shingles are similar enough."""
     spark = docs.sparkSession
@@ -106,14 +118,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     path = new_run_dir(spark, "shingle-sets")
     docs.join(broadcast_if_small(asked), "id", "left_semi").select("id", shingles("text").alias("set")).write.parquet(path)
-    sets = spark.read.parquet(path).dropDuplicates(["id"])
+    sets = spark.read.parquet(path)
     joined = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("left")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("set").alias("right")), "b")
         .withColumn("shared", F.size(F.array_intersect("left", "right")))
     )
     union = F.size("left") + F.size("right") - F.col("shared")
-    return joined.where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return joined.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct()
 
 
 def similar_groups(
@@ -129,6 +141,7 @@ def similar_groups(
     other than the two named are ignored.  Shingles are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     frequent = ship(spark, frequent_shingles(docs, "text", size))
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
@@ -138,61 +151,72 @@ def similar_groups(
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    @F.pandas_udf(f"n long, digest binary, rare long, entries array<long>, {', '.join(f'{p} long' for p in parities)}")
+    @F.pandas_udf(
+        "n long, digest binary, rare long, entries array<long>, fine array<long>, "
+        + ", ".join(f"{p} long" for p in parities)
+    )
     def described(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for own in shingle_sets(texts, size):
             entries, rare = index_entries(own, frequent.value, percent) if len(own) > 1 else (own[:0], 0)
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            rows.append((len(own), digest, rare, entries.view(np.int64), *_parities(own).tolist()))
-        return pd.DataFrame(rows, columns=["n", "digest", "rare", "entries", *parities])
+            found = len(own), digest, rare, entries.view(np.int64), _parities(own, FINE_WORDS)
+            rows.append((*found, *_parities(own, PARITY_WORDS).tolist()))
+        return pd.DataFrame(rows, columns=["n", "digest", "rare", "entries", "fine", *parities])
 
     sets = stored(docs.select("id", described("text").alias("d")).select("id", "d.*"), "described-sets")
     copies = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original"))
+    originals = stored(
+        sets.join(copies, (sets.digest == copies.digest) & (sets.id == copies.original)).dropDuplicates(["id"]).select(
+            "id", "n", "rare", *parities, "fine", "entries"
+        ),
+        "original-sets",
+    )
+    facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")
     shared = stored(
-        sets.join(copies, (sets.digest == copies.digest) & (sets.id == copies.original))
-        .dropDuplicates(["id"])
-        .select(F.explode("entries").alias("entry"), "id", "n", "rare", *parities)
-        .withColumn("pivot", F.min(F.struct("rare", "id", "n", *parities)).over(bucket))
+        originals.select(F.explode("entries").alias("entry"), "id", "rare")
+        .withColumn("pivot", F.min(F.struct("rare", "id")).over(bucket)["id"])
         .withColumn("members", F.count("*").over(bucket))
-        .where("members > 1"),
+        .where("members > 1")
+        .select("entry", "id", "pivot"),
         "shared-entries",
     )
-    row = F.struct("n", *parities)
     to_pivot = (
-        shared.where("id <> pivot.id")
-        .select("pivot", row.alias("own"), F.col("pivot.id").alias("a"), F.col("id").alias("b"))
-        .where(_may_link("pivot", "own", percent))
-        .select("a", "b")
+        shared.where("id <> pivot")
+        .select(F.col("pivot").alias("a"), F.col("id").alias("b"))
         .distinct()
+        .join(facts.select(F.col("id").alias("a"), F.col("facts").alias("x")), "a")
+        .join(facts.select(F.col("id").alias("b"), F.col("facts").alias("y")), "b")
+        .where(_may_link("x", "y", percent))
+        .select("a", "b")
     )
-    links = stored(_verified(stored(to_pivot, "pivot-pairs"), docs, size, percent), "pivot-links")
+    links = stored(_verified(stored(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
 
     grouped = connected_components(links)
     placed = shared.join(grouped, shared.id == grouped.node, "left").select(
-        "entry", "id", "n", *parities, F.coalesce("component", "id").alias("component")
+        "entry", "id", F.coalesce("component", "id").alias("component")
     )
-    apart = (
+    apart = stored(
         placed.withColumn("low", F.min("component").over(bucket))
         .withColumn("high", F.max("component").over(bucket))
         .where("low < high")
         .drop("low", "high")
+        .join(facts, "id"),
+        "open-entries",
     )
-    apart = stored(apart, "open-entries")
-    other = apart.alias("y")
+    left, right = (apart.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "facts"))) for side in "xy")
     across = (
-        apart.alias("x")
-        .join(
-            other,
-            (F.col("x.entry") == F.col("y.entry"))
-            & (F.col("x.component") < F.col("y.component"))
-            & _may_link("x", "y", percent),
+        left.join(
+            right,
+            (left.entry == right.entry)
+            & (F.col("component_x") < F.col("component_y"))
+            & _may_link("facts_x", "facts_y", percent),
         )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
         .distinct()
     )
-    more = _verified(stored(across, "open-pairs"), docs, size, percent)
+    more = _verified(stored(_narrowed(across, originals, percent), "open-pairs"), docs, size, percent)
     final = connected_components(links.union(more))
     return (
         sets.select("id", "n", "digest")

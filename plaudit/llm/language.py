@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.vocabulary import Memo, once_per_worker, ship
+from plaudit.llm.vocabulary import Memo, bound_batches, once_per_worker, ship
 
 #: Learning sample: so many snippets of so many characters per language.
 SNIPPETS, SNIPPET_CHARS = 64, 800
@@ -157,6 +157,7 @@ def identified_language(learn_from: DataFrame, text_col: str = "text", lang_col:
     distance.  Texts that are null or have no letter get ``und`` and 0.
     """
     spark, key = learn_from.sparkSession, uuid.uuid4().hex
+    bound_batches(spark)
     samples = ship(spark, learning_sample(learn_from, text_col, lang_col))
 
     @F.pandas_udf("lang_pred string, score double")

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.vocabulary import bound_batches
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/a-z][^>]*(?:>|\Z)""",
@@ -151,6 +153,7 @@ def extract_main_text(
     another; repeated rows are extracted each; an empty table gives an empty
     result; columns other than those named are ignored.
     """
+    bound_batches(pages.sparkSession)
     address = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     parts = [F.lower(F.regexp_extract(address, r"^([^/?#]*)", 1)), F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1)]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plaudit.llm.byte_tokens import byte_tokenizer
-from plaudit.llm.vocabulary import ship
+from plaudit.llm.vocabulary import bound_batches, ship
 from plaudit.sources.storage import new_run_dir
 
 CAPACITY = 1024
@@ -87,6 +87,7 @@ def token_pieces(
     A document is its ids and ``end_id``.  Longer ones are cut so that only
     piece 0 may be shorter than ``capacity``.
     """
+    bound_batches(docs.sparkSession)
     shipped = ship(docs.sparkSession, tokenizer)
     fields = "piece int, start long, length long, ids_crc32 long"
 

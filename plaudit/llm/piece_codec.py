@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from array import array
-from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from plaudit.llm.vocabulary import Memo, ship, spaced_parts
+from plaudit.llm.vocabulary import Memo, bound_batches, once_per_worker, ship, spaced_parts
 
 NORMAL, BYTE = 1, 6
 SPACE = "▁"
@@ -150,10 +149,9 @@ class PieceCodec:
         return raw.removeprefix(b" ").decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=2)
 def piece_codec(model: bytes) -> PieceCodec:
     """The codec of ``model``, built once per worker."""
-    return PieceCodec(model)
+    return once_per_worker(("piece codec", hash(model)), lambda: PieceCodec(model))
 
 
 def round_trip(
@@ -165,6 +163,7 @@ def round_trip(
     are encoded each, an empty table gives an empty result, and columns other
     than the two named are ignored.
     """
+    bound_batches(docs.sparkSession)
     shipped = ship(docs.sparkSession, model)
 
     @F.pandas_udf("ids binary, decoded string")
@@ -183,6 +182,7 @@ def round_trip_digests(
 
     The same rules as :func:`round_trip`; only the digests leave the worker.
     """
+    bound_batches(docs.sparkSession)
     shipped = ship(docs.sparkSession, model)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

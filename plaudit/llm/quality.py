@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.vocabulary import bound_batches
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
 
@@ -101,6 +102,7 @@ def judge_quality(
     columns other than those named are ignored.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = new_run_dir(spark, "document-lines")
     text = F.coalesce(F.col(text_col), F.lit(""))
     fields = ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items())

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.vocabulary import Memo, once_per_worker, ship, spaced_parts
+from plaudit.llm.vocabulary import Memo, bound_batches, once_per_worker, ship, spaced_parts
 
 #: Rows of the broadcast table; at under 40 bytes a row it stays below 3 MB.
 FREQUENT = 65_536
@@ -80,6 +80,7 @@ def token_counter(docs: DataFrame, model: bytes, text_col: str = "text") -> Colu
     The count excludes begin and end ids.  A null or empty text has 0 tokens.
     ``docs`` supplies the frequent pre-tokens of the first tier.
     """
+    bound_batches(docs.sparkSession)
     processor = _processor(model)
     _check_spaces(processor)
     parts = frequent_pretokens(docs, text_col)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.language import held_out
-from plaudit.llm.vocabulary import Memo, once_per_worker, ship
+from plaudit.llm.vocabulary import Memo, bound_batches, once_per_worker, ship
 
 #: Learning sample: documents per label, and characters read of each.
 TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_CHARS = 1_000, 3_000, 20_000
@@ -150,6 +150,7 @@ def toxicity(
     without any toxic window.  Without toxic labels no text reaches 0.5.
     """
     spark, key = docs.sparkSession, uuid.uuid4().hex
+    bound_batches(spark)
     toxic = labelled_texts(docs, labels, 1, TOXIC_SAMPLE, id_col, text_col, label_col)
     ordinary = labelled_texts(docs, labels, 0, ORDINARY_SAMPLE, id_col, text_col, label_col)
     made_of = [[windows(t) for i, t in enumerate(texts) if i % 4] for texts in (toxic, ordinary)]

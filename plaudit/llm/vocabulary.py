@@ -8,9 +8,10 @@ has met in a :class:`Memo`.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,8 @@ _RUNS = re.compile(" +[^ ]*")
 
 #: Memo entries a worker keeps; at roughly 250 bytes each this is about 75 MB.
 MEMO_LIMIT = 300_000
+#: Texts in one batch for a Python worker.
+BATCH_TEXTS = 1_000
 
 
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
@@ -26,6 +29,17 @@ def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Python workers of this session hold at most ``BATCH_TEXTS`` texts at once.
+
+    Spark hands over 10,000 rows by default, which suits numbers but not texts of
+    many pages.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_TEXTS:
+        spark.conf.set(name, str(BATCH_TEXTS))
+
+
 def ship(spark: SparkSession, value):
     """Broadcast ``value``; callers pass only objects whose size has a fixed bound."""
     return spark.sparkContext.broadcast(value)
@@ -34,10 +48,14 @@ def ship(spark: SparkSession, value):
 _built: dict = {}
 
 
-def once_per_worker(key: str, build: Callable):
-    """``build()``'s value, kept by this Python worker until another key is asked for."""
+def once_per_worker(key: Hashable, build: Callable):
+    """``build()``'s value, kept by this Python worker until another key is asked for.
+
+    Workers outlive their tasks, so only one such value may stay in memory.
+    """
     if key not in _built:
         _built.clear()
+        gc.collect()  # values and their memo tables refer to one another
         _built[key] = build()
     return _built[key]
 
