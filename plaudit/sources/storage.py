@@ -51,17 +51,3 @@ def store_rows(df: DataFrame, job_name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job_name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` writes to the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
