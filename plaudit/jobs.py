@@ -6,7 +6,7 @@ produce files write them under a fresh folder of the shared storage.
 
 from __future__ import annotations
 
-from plaudit.plans import approx, history, models, numeric, profiles, quality, rating_words, report
+from plaudit.plans import approx, history, insights, models, numeric, profiles, quality, rating_words, report
 from plaudit.streaming import jobs as streaming
 
 JOBS = {
@@ -66,6 +66,8 @@ JOBS = {
     "stratified_review_sample": approx.stratified_review_sample_job,
     "customer_product_components": approx.customer_product_components_job,
     "product_co_review_rank": approx.product_co_review_rank_job,
+    "praise_and_complaint_words_by_product": insights.praise_and_complaint_words_by_product_job,
+    "product_rating_turning_points": insights.product_rating_turning_points_job,
     "review_sessions_by_customer": history.review_sessions_by_customer_job,
     "review_version_history": history.review_version_history_job,
     "streaming_review_ingest": streaming.streaming_review_ingest_job,
