@@ -1,23 +1,9 @@
-"""A small local session and helpers for the corpus operators' tests."""
+"""Texts that any corpus operator must cope with, as a list and as a table."""
 
 from __future__ import annotations
 
-import tempfile
-
 import pytest
 
-from plaudit.session import build_session
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", app_name="plaudit-llm-tests", shuffle_partitions=4)
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="plaudit-llm-"))
-    return session
-
-
 #: Texts with irregular white space, special strings, rare signs and long words (made up).
 ODD_TEXTS = [
     None, "", " ", "a", " a", "a ", "  a   b ", "a\nb \n c\n  d", "▁x▁▁y", "<s> </s> <unk> <|endoftext|> x",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS, odd_docs
 from pyspark.sql import functions as F
 
 from plaudit.llm.language import identify_languages, phrases, suffix_automaton

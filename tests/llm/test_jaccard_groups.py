@@ -6,7 +6,7 @@ import random
 import re
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS, odd_docs
 
 from plaudit.llm.components import connected_components
 from plaudit.llm.jaccard_groups import similar_groups

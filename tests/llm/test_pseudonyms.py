@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS, odd_docs
 from pyspark.sql import functions as F
 
 from plaudit.llm.pseudonyms import permuted, pseudonymize

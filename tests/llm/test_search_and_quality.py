@@ -6,7 +6,7 @@ import math
 import random
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS, odd_docs
 from pyspark.sql import functions as F
 
 from plaudit.llm import top_inner_products as search

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS, odd_docs
 
 from plaudit.llm.packing import fullest, pack_documents, plan_sequences
 from plaudit.llm.piece_codec import PieceCodec, round_trip, round_trip_digests
