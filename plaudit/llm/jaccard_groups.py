@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from plaudit.llm.components import connected_components
 from plaudit.llm.shingles import mixed, shingle_sets
-from plaudit.llm.vocabulary import bound_batches, ship
+from plaudit.llm.vocabulary import bound_batches, free_worker, ship
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
 
@@ -46,6 +46,7 @@ def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         for batch in batches:
             sets = {own.tobytes(): own for own in shingle_sets(batch["text"], size)}
             if sets:

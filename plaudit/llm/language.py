@@ -23,6 +23,8 @@ SNIPPETS, SNIPPET_CHARS = 64, 800
 #: The share of snippets that measures a language's usual phrase count instead.
 MEASURED = 4
 UNDETERMINED = "und"
+#: Words whose phrase counts a worker keeps.
+PART_LIMIT = 100_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FIELD = 32  # bits of a phrase count inside a packed integer
@@ -85,7 +87,8 @@ def phrases(root: dict, text: str) -> int:
 
 def words(text: str) -> list[str]:
     """Lower-case letter runs, each with a space on both sides."""
-    return [f" {word} " for word in _LETTERS.findall(text.lower())]
+    found = _LETTERS.findall(text.lower())  # the pattern lets signs such as a half through
+    return [f" {word} " for word in found if word.isalpha() or any(map(str.isalpha, word))]
 
 
 class LanguageModel:
@@ -104,7 +107,7 @@ class LanguageModel:
             self.usual.append(
                 max(1, sum(phrases(root, word) for word in own)) / max(1, sum(map(len, own)))
             )
-        self.parts = Memo(self._packed)
+        self.parts = Memo(self._packed, limit=PART_LIMIT)
 
     def _packed(self, part: str) -> int:
         """Phrase counts of one part of a text, one bit field per language, letters in the first."""
@@ -165,7 +168,8 @@ def identified_language(learn_from: DataFrame, text_col: str = "text", lang_col:
         model = once_per_worker(key, lambda: LanguageModel(samples.value))
         return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return predict(F.col(text_col))
+    # Spark would otherwise repeat the prediction for every filter and column that uses it.
+    return predict.asNondeterministic()(F.col(text_col))
 
 
 def identify_languages(

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.vocabulary import bound_batches
+from plaudit.llm.vocabulary import bound_batches, free_worker
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
 
@@ -66,6 +66,7 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int, str]:
 
 
 def _all_statistics(texts: pd.Series) -> pd.DataFrame:
+    free_worker()
     return pd.DataFrame(
         [text_statistics(text or "") for text in texts], columns=[*STATISTICS, "longest"]
     )

@@ -60,6 +60,13 @@ def once_per_worker(key: Hashable, build: Callable):
     return _built[key]
 
 
+def free_worker() -> None:
+    """Drop what an earlier operator left in this Python worker."""
+    if _built:
+        _built.clear()
+        gc.collect()
+
+
 class Memo(dict):
     """A dictionary that computes missing values and forgets them at a fixed size.
 
