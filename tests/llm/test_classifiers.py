@@ -59,6 +59,18 @@ def test_savings_of_known_fragments():
     assert distance.evidence("") == distance.evidence(None) == 0
 
 
+def test_long_clean_texts_may_hold_more_savings():
+    draw = random.Random(5)
+    common = [f" {word} " for word in sentence(draw, "aa", 300).split()]
+    contents = dictionary([f" {INSULTS[0]} "], 500), dictionary(common, 4000)
+    clean = [sentence(draw, "aa", 500) + f" {INSULTS[0]}" * (i % 8 == 0) for i in range(80)]
+    plain = CompressionDistance(*contents)
+    distance = CompressionDistance(*contents, map(plain.profile, clean))
+    short = distance.evidence(f"lo {INSULTS[0]} mi {INSULTS[0]}")
+    assert distance.evidence(" ".join(clean)) < 1 < 5 < short
+    assert distance.evidence(" ".join(clean[:8]) + f" {INSULTS[0]}" * 20) > 5
+
+
 @pytest.mark.parametrize("with_toxic", [True, False])
 def test_toxicity(spark, with_toxic):
     draw = random.Random(6)
