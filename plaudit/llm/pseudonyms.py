@@ -17,10 +17,14 @@ ROUNDS = 8
 #: What is looked for; a match is validated before it is replaced.
 EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@[\w-]++(?:\.[\w-]++)+"
 ACCESS_KEY = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
-HEX_SECRET = r"\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}\b"
+HEX_SECRET = r"\b(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{16,}\b"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 ISO_DATE = r"\b\d{4}-\d\d-\d\d\b"
 DAY_DATE = r"\b\d\d([./])\d\d\1\d{4}\b"
+#: A card number that ends where another number, date or address begins.
+CARD_BEFORE = r"(?<![\w-])(?:\d{13,19}(?![\w-])|\d{4}(?:[ -]\d{4}){3}(?=[ -]\d{1,3}[.:/]\d))"
+#: A card number in usual notation among other digits.
+CARD_WITHIN = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}\b"
 NATIONAL_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -103,6 +107,12 @@ def _card(text: Column, key: str) -> Column:
     return F.when(_check_sum(digits) % 10 == 0, _filled(text, "[0-9]", number))
 
 
+def _card_within(text: Column, key: str) -> Column:
+    """``text`` with another card number in place of the one next to other digits."""
+    number = F.regexp_extract(text, CARD_WITHIN, 0)
+    return F.when(number != "", F.replace(text, number, _card(number, key)))
+
+
 def _network_address(text: Column, key: str) -> Column:
     parts = F.split(text, r"\.").cast("array<int>")
     changed = permuted(parts, F.array_repeat(F.lit(256), 4), key, "address")
@@ -151,7 +161,7 @@ def _pseudonym(found: Column, key: str) -> Column:
         .when(follows(ISO_DATE, DAY_DATE), _date(found, key))
         .when(follows(NATIONAL_ID), permuted_signs(found, key, "national"))
         .when(follows(PHONE), F.concat(F.substring(found, F.lit(1), country), permuted_signs(F.substring(found, country + 1, F.length(found)), key, "phone")))
-        .otherwise(_card(found, key))
+        .otherwise(F.coalesce(_card(found, key), _card_within(found, key)))
     )
 
 
@@ -161,7 +171,7 @@ def pseudonymized(text: Column, key: str) -> Column:
     Null texts stay null with 0 pseudonyms.  Texts without such values are
     returned as they are.
     """
-    sought = "|".join((EMAIL, ACCESS_KEY, HEX_SECRET, ISO_DATE, DAY_DATE, NATIONAL_ID, PHONE, ADDRESS, CARD))
+    sought = "|".join((EMAIL, ACCESS_KEY, HEX_SECRET, ISO_DATE, DAY_DATE, NATIONAL_ID, PHONE, ADDRESS, CARD_BEFORE, CARD))
     matches = F.regexp_extract_all(text, F.lit(sought), F.lit(0))
     replaced = F.transform(
         matches, lambda found: F.struct(found.alias("found"), _pseudonym(found, key).alias("pseudonym"))

@@ -49,6 +49,21 @@ def test_formats_and_links(spark):
     assert changed(spark, [card], "other") != changed(spark, [card])
 
 
+def test_capital_secrets_and_cards_beside_numbers(spark):
+    secret, card = "9F86D081884C7D65", "4111111111111111"  # made up
+    spaced = "4111 1111 1111 1111"
+    texts = [f"key {secret}", f"key {secret.lower()}", f"{card} 123", f"{spaced} 12", f"12 {card}", f"{spaced} 03.05.1984", card]
+    rows = changed(spark, texts)
+    assert [n for _, n in rows] == [1, 1, 1, 1, 1, 2, 1]
+    assert re.fullmatch("key [0-9A-F]{16}", rows[0][0]) and secret not in rows[0][0]
+    assert rows[0][0].lower() == rows[1][0]
+    other = rows[6][0]
+    assert luhn(other) and other != card
+    assert rows[2][0] == f"{other} 123" and rows[4][0] == f"12 {other}"
+    assert rows[3][0].replace(" ", "") == f"{other}12"
+    assert rows[5][0][:19].replace(" ", "") == other and "03.05.1984" not in rows[5][0]
+
+
 def test_other_texts_stay(spark, odd_docs):
     rows = pseudonymize(odd_docs, "k").collect()
     assert len(rows) == len(ODD_TEXTS) + 1
