@@ -2,7 +2,8 @@
 
 Normalized lines are hashed and counted over the different documents of each
 host.  Lines above the limit, such as notices and menus, are taken out, and a
-document of which little else remains is rejected.
+document of which little else remains is rejected.  Near copies count as one
+document, so that copies of a text don't turn it into boilerplate.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.jaccard_groups import similar_groups
 from plaudit.llm.vocabulary import bound_batches, free_worker
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
 
-#: A line is repeated boilerplate above this number of a host's documents and
-#: above this share of them.
-LINE_DOCUMENTS, LINE_SHARE = 20, 0.01
+#: A line is repeated boilerplate above this number of a host's documents.
+LINE_DOCUMENTS = 20
 #: A document is depleted when less than this share of its words remains.
 REMAINING_SHARE = 0.2
 
 SPACES = " \t\n\x0b\x0c\r"
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WORD = r"[^\x20\x09-\x0D]+"
+_WORD = re.compile(WORD)
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 
 STATISTICS = {
@@ -51,8 +53,8 @@ def repeated_words(words: list[str], size: int = 3) -> int:
     return int(covered.sum())
 
 
-def text_statistics(text: str) -> tuple[int, int, int, int, int, str]:
-    """The values of ``STATISTICS``, and the longest word of the longest line."""
+def text_statistics(text: str) -> tuple[int, int, int, int, int]:
+    """The values of ``STATISTICS``."""
     words = _WORD.findall(text)
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (
@@ -61,26 +63,84 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int, str]:
         len(_SYMBOL.findall(text)),
         len(lines) - len(set(lines)),
         repeated_words(words),
-        max(_WORD.findall(max(lines, key=len, default="")), key=lambda word: (len(word), word), default=""),
     )
 
 
 def _all_statistics(texts: pd.Series) -> pd.DataFrame:
     free_worker()
-    return pd.DataFrame(
-        [text_statistics(text or "") for text in texts], columns=[*STATISTICS, "longest"]
+    return pd.DataFrame([text_statistics(text or "") for text in texts], columns=[*STATISTICS])
+
+
+def _line_hash(line: Column) -> Column:
+    """The hash of a line without regard to case, digits and spacing; null without a word."""
+    folded = F.regexp_replace(F.lower(line), r"\d", "0")
+    normalized = F.trim(F.regexp_replace(folded, r"[\x20\x09-\x0D]+", " "))
+    return F.when(normalized != "", F.xxhash64(normalized))
+
+
+def _frequent(lines: DataFrame, document: str) -> DataFrame:
+    """The ``host, line`` found in more than ``LINE_DOCUMENTS`` different values of ``document``."""
+    return (
+        lines.select("host", "line", document)
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("among"))
+        .where(F.col("among") > LINE_DOCUMENTS)
+        .select("host", "line")
     )
 
 
-def _line_hashes(text):
-    """``array<struct<line, n>>``: hash and word count of each normalized line with a word."""
-    folded = F.regexp_replace(F.lower(text), r"\d", "0")
-    lines = F.filter(
-        F.transform(F.split(folded, "\n"), lambda x: F.trim(F.regexp_replace(x, r"[\x20\x09-\x0D]+", " "))),
-        lambda x: x != "",
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """``host, text_hash, repeated``: the hashes of a text's lines that are boilerplate on its host.
+
+    ``texts`` has ``host``, ``text_hash`` and ``text``.  Only texts with lines
+    that many different texts share are searched for near copies.
+    """
+    spark = texts.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
+    lines = stored(texts.select("host", "text_hash", hashes.alias("lines")), "document-lines").select(
+        "host", "text_hash", F.explode("lines").alias("line")
     )
-    return F.transform(
-        lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("n"))
+    shared = stored(
+        lines.join(broadcast_if_small(_frequent(lines, "text_hash")), ["host", "line"]).distinct(), "shared-lines"
+    )
+    if not shared.isEmpty():
+        holders = broadcast_if_small(shared.select("text_hash").distinct())
+        groups = similar_groups(texts.join(holders, "text_hash", "left_semi"), id_col="text_hash")
+        grouped = shared.join(groups.select("text_hash", "component_id").distinct(), "text_hash")
+        shared = shared.join(broadcast_if_small(_frequent(grouped, "component_id")), ["host", "line"])
+    return shared.groupBy("host", "text_hash").agg(F.collect_set("line").alias("repeated"))
+
+
+def _judged(docs: DataFrame, min_words: int, columns: list[str], text_col: str, host_col: str) -> DataFrame:
+    """``columns`` of every document as ``doc``, and what :func:`judge_quality` finds."""
+    bound_batches(docs.sparkSession)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(
+        F.struct(*columns).alias("doc"),
+        F.coalesce(F.col(host_col), F.lit("")).alias("host"),
+        F.xxhash64(text).alias("text_hash"),
+        text.alias("text"),
+    )
+    statistics = F.pandas_udf(_all_statistics, ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items()))
+    own = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("repeated", _line_hash(x)), F.lit(False)))
+    remaining = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
+    share = F.when(F.col("repeated").isNull() | (F.col("n_words") == 0), 0.0).otherwise(
+        1 - F.regexp_count("remaining", F.lit(WORD)) / F.col("n_words")
+    )
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (
+        texts.withColumn("found", statistics("text"))
+        .join(broadcast_if_small(repeated_lines(texts.drop("doc"))), ["host", "text_hash"], "left")
+        .select("doc", "found.*", "repeated", remaining.alias("remaining"))
+        .withColumns({"base_failed": failed, "removed_share": share})
+        .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= 1 - REMAINING_SHARE))
     )
 
 
@@ -91,70 +151,15 @@ def judge_quality(
     text_col: str = "text",
     host_col: str = "source",
 ) -> DataFrame:
-    """Per document: its statistics, ``base_failed``, ``removed_share`` and ``kept``.
+    """Per document: its statistics, ``base_failed``, ``removed_share``, ``kept`` and ``text``.
 
     ``base_failed``: fewer than ``min_words`` words, or over half of them in
     repeated 3-word windows.  Others are kept unless repeated lines hold most of
-    their words.  When lines are counted, documents count as one if their longest
-    lines share the longest word: copies of a text, exact or slightly changed,
-    then don't turn it into boilerplate.  Null
+    their words.  ``text`` is the text without its repeated lines.  Null
     texts count as empty and fail; documents without a host form one host;
     repeated rows are judged each; an empty table gives an empty result;
     columns other than those named are ignored.
     """
-    spark = docs.sparkSession
-    bound_batches(spark)
-    path = new_run_dir(spark, "document-lines")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    fields = ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items())
-    statistics = F.pandas_udf(_all_statistics, f"{fields}, longest string")
-    docs.select(
-        F.col(id_col),
-        F.coalesce(F.col(host_col), F.lit("")).alias("host"),
-        F.xxhash64(text).alias("text_hash"),
-        statistics(text).alias("found"),
-        _line_hashes(text).alias("lines"),
-    ).select(
-        id_col,
-        "host",
-        "text_hash",
-        *(f"found.{name}" for name in STATISTICS),
-        F.xxhash64("found.longest").alias("document"),
-        "lines",
-    ).write.parquet(path)
-    stored = spark.read.parquet(path)
-
-    lines = stored.select("host", "document", "text_hash", F.inline("lines"))
-    hosts = stored.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    frequent = (
-        lines.select("host", "line", "document")
-        .distinct()
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("among"))
-        .where(F.col("among") > LINE_DOCUMENTS)
-        .join(hosts, "host")
-        .where(F.col("among") > LINE_SHARE * F.col("documents"))
-        .select("host", "line")
-    )
-    removed = (
-        lines.join(broadcast_if_small(frequent), ["host", "line"])
-        .groupBy("host", "text_hash")
-        .agg(F.sum("n").alias("removed"))
-    )
-    copies = stored.groupBy("host", "text_hash").agg(F.count("*").alias("copies"))
-    shares = removed.join(copies, ["host", "text_hash"]).select(
-        "host", "text_hash", (F.col("removed") / F.col("copies")).alias("removed")
-    )
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    share = F.coalesce(F.col("removed") / F.col("n_words"), F.lit(0.0))
-    return (
-        stored.join(shares, ["host", "text_hash"], "left")
-        .withColumns({"base_failed": failed, "removed_share": share})
-        .select(
-            id_col,
-            *STATISTICS,
-            "base_failed",
-            "removed_share",
-            (~F.col("base_failed") & (F.col("removed_share") <= 1 - REMAINING_SHARE)).alias("kept"),
-        )
+    return _judged(docs, min_words, [id_col], text_col, host_col).select(
+        f"doc.{id_col}", *STATISTICS, "base_failed", "removed_share", "kept", F.col("remaining").alias("text")
     )

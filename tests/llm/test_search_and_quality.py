@@ -63,6 +63,25 @@ def test_quality_statistics_and_boilerplate(spark):
     assert judge_quality(docs.where("false")).count() == 0
 
 
+def test_repeated_lines_count_over_different_documents(spark):
+    draw = random.Random(3)
+
+    def line(n: int) -> str:
+        return " ".join("".join(draw.choices("abcdefgh", k=7)) for _ in range(n))
+
+    notice, story = line(100), [line(12) for _ in range(10)]  # made up
+    rows = [(i, f"{notice}\n{line(20)}", "h") for i in range(30)]  # the notice is the longest line
+    rows += [(100 + i, "\n".join([*story, f"copy {line(1)}"]), "h") for i in range(30)]
+    own = line(60)
+    rows += [(200, f"{own}\n\n{notice.upper()}", "h")]
+    rows += [(1000 + i, line(55), "h") for i in range(3500)]  # the notice is on under 1 % of the pages
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row.doc_id: row for row in judge_quality(docs).collect()}
+    assert not any(found[i].kept for i in range(30))
+    assert all(found[i].kept and found[i].text == rows[i - 70][1] for i in range(100, 130))
+    assert found[200].kept and found[200].text == f"{own}\n"
+
+
 def test_quality_of_odd_texts(odd_docs):
     rows = judge_quality(odd_docs, host_col="lang").collect()
     assert len(rows) == len(ODD_TEXTS) + 1 and not any(row.kept for row in rows)
