@@ -16,7 +16,7 @@ from plaudit.llm.jobs import BYTE_TOKENIZER, documents, pseudonym_key
 from plaudit.llm.language import UNDETERMINED, held_out, identified_language
 from plaudit.llm.packing import pack_documents
 from plaudit.llm.pseudonyms import pseudonymized
-from plaudit.llm.quality import judge_quality
+from plaudit.llm.quality import good_documents
 from plaudit.llm.vocabulary import tokenizer_bytes
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import new_run_dir
@@ -36,8 +36,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    """Documents that pass the quality rules, without lines that their host repeats."""
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return good_documents(docs).withColumn("n_chars", length)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -163,3 +163,12 @@ def judge_quality(
     return _judged(docs, min_words, [id_col], text_col, host_col).select(
         f"doc.{id_col}", *STATISTICS, "base_failed", "removed_share", "kept", F.col("remaining").alias("text")
     )
+
+
+def good_documents(
+    docs: DataFrame, min_words: int = 50, text_col: str = "text", host_col: str = "source"
+) -> DataFrame:
+    """The documents that :func:`judge_quality` keeps, with all columns and without repeated lines."""
+    others = [name for name in docs.columns if name != text_col]
+    judged = _judged(docs, min_words, others, text_col, host_col).where("kept")
+    return judged.select("doc.*", F.col("remaining").alias(text_col)).select(docs.columns)

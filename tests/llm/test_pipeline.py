@@ -15,6 +15,16 @@ def text(draw: random.Random, lang: str, n: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 6))) for _ in range(n))
 
 
+def test_repeated_lines_leave_the_corpus(spark, tmp_path):
+    draw = random.Random(2)
+    notice = text(draw, "aa", 12)  # made up, on every page
+    rows = [(i, f"{notice}\n{text(draw, 'aa', 60)}", "aa", "s", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = dict(corpus_pipeline.STAGES)["quality"](spark, docs, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in found} == {row[0]: row[1].split("\n")[1] for row in rows}
+    assert all(row.n_chars == len(row.text) for row in found)
+
+
 def test_stages(spark, tmp_path):
     draw = random.Random(12)
     rows = [(i, text(draw, ["aa", "bb"][i % 2], 90), ["aa", "bb"][i % 2], "s", i) for i in range(40)]
