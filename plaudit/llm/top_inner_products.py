@@ -33,24 +33,45 @@ def integer_vectors(vectors: DataFrame, vector_col: str, id_col: str, scale: int
     )
 
 
+def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of all rows of whole numbers, as 64-bit integers.
+
+    Matrix products of floats are exact up to 2**53; the pairs that may exceed
+    it are computed again with integers of any size.  Products beyond 64 bits
+    become the nearest number that fits.
+    """
+    products = left @ right.T
+    sizes = np.abs(left).max(axis=1, initial=0) * left.shape[1], np.abs(right).max(axis=1, initial=0)
+    if sizes[0].max(initial=0) * sizes[1].max(initial=0) < 2**53:
+        return products.astype(np.int64)
+    limits = np.iinfo(np.int64)
+    large = np.outer(*sizes) >= 2**53
+    exact = np.where(large, 0, products).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    for row in np.flatnonzero(large.any(axis=1)):
+        columns = np.flatnonzero(large[row])
+        sums = whole(right[columns]) @ whole(left[row])
+        exact[row, columns] = [min(max(each, limits.min + 1), limits.max) for each in sums]
+    return exact
+
+
 def best_in_tile(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pd.DataFrame:
     """Each query's ``k`` highest scores in one tile, its own id left out, ties to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    if np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] >= 2**53:
-        raise OverflowError("components are too large for exact integer scores")
-    scores = queries @ vectors.T
-    scores[query_ids[:, None] == ids] = -np.inf
+    own = np.iinfo(np.int64).min
+    scores = exact_products(queries, vectors)
+    scores[query_ids[:, None] == ids] = own
     if len(ids) > k:
         least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
     else:
-        least = np.full(len(query_ids), -np.inf)
+        least = np.full(len(query_ids), own)
     found = []
     for query_id, row, limit in zip(query_ids, scores, least):
         above = np.flatnonzero(row > limit)
-        level = np.flatnonzero(row == limit)[: k - len(above)] if limit > -np.inf else above[:0]
+        level = np.flatnonzero(row == limit)[: k - len(above)] if limit > own else above[:0]
         chosen = np.concatenate([above, level])
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[chosen], "score": row[chosen]}))
     return pd.concat(found).astype("int64")

@@ -33,6 +33,16 @@ def test_top_k_equals_all_scores(spark, monkeypatch, block):
     assert search.top_inner_products(vectors.where("false"), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_scores_of_large_components_are_exact(spark):
+    vectors = [(0, [3e9, 1.0, 1.0]), (1, [3e9, 2.0, 1.0]), (2, [3e9, 1.0, 2.0]), (3, [-1e300, 0.0, 0.0]), (4, [1.0, 1.0, 3.0])]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = search.top_inner_products(rows, F.col("vec_id") < 5, scale=1).collect()
+    scores = {(row.query_id, row.vec_id): row.score for row in found}
+    assert len(scores) == 20
+    assert scores[0, 1] == 9 * 10**18 + 3 and scores[1, 2] == 9 * 10**18 + 4
+    assert scores[0, 4] == 3 * 10**9 + 4 and scores[0, 3] == -(2**63) + 1
+
+
 def test_repeated_words():
     assert repeated_words("a b c d a b c".split()) == 6
     assert repeated_words("a a a a".split()) == 4
