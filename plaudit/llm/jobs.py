@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.jaccard_groups import similar_groups
 from plaudit.llm.language import identify_languages
+from plaudit.llm.licenses import scan_licenses
 from plaudit.llm.main_text import extract_main_text
 from plaudit.llm.packing import pack_documents
 from plaudit.llm.piece_codec import round_trip_digests
@@ -92,3 +93,8 @@ def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return judge_quality(documents(spark, data_dir))
+
+
+def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return scan_licenses(documents(spark, data_dir))
