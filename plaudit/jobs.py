@@ -6,7 +6,7 @@ produce files write them under a fresh folder of the shared storage.
 
 from __future__ import annotations
 
-from plaudit.plans import approx, history, insights, models, numeric, profiles, quality, rating_words, report
+from plaudit.plans import approx, history, insights, models, numeric, profiles, quality, rating_words, report, reviewers
 from plaudit.streaming import jobs as streaming
 
 JOBS = {
@@ -70,6 +70,16 @@ JOBS = {
     "product_rating_turning_points": insights.product_rating_turning_points_job,
     "review_sessions_by_customer": history.review_sessions_by_customer_job,
     "review_version_history": history.review_version_history_job,
+    "customer_product_recommendations": reviewers.customer_product_recommendations_job,
+    "fair_product_ratings": reviewers.fair_product_ratings_job,
+    "product_bundles": reviewers.product_bundles_job,
+    "reviewer_rings": reviewers.reviewer_rings_job,
+    "rating_before_review": reviewers.rating_before_review_job,
+    "reviewer_retention": reviewers.reviewer_retention_job,
+    "category_paths_by_customer": reviewers.category_paths_by_customer_job,
+    "representative_reviews": insights.representative_reviews_job,
+    "word_bursts": insights.word_bursts_job,
+    "product_title_matches": insights.product_title_matches_job,
     "streaming_review_ingest": streaming.streaming_review_ingest_job,
     "streaming_word_count_by_rating": streaming.streaming_word_count_by_rating_job,
     "streaming_top_word_by_rating": streaming.streaming_top_word_by_rating_job,

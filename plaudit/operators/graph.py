@@ -153,3 +153,31 @@ def co_review_pagerank(
         if moved is None or moved < tolerance:
             total = state.agg(F.sum("u")).scalar()
             return state.select("product_id", (F.col("u") / total).alias("rank_score"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked to, directly or not.
+
+    ``links`` has the columns ``a`` and ``b``.  Each round takes the smallest
+    label among a node's neighbours and then that label's own label, so the
+    number of rounds grows with the logarithm of the longest chain.
+    """
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = store_rows(both.distinct(), "component-edges")
+    labels = store_rows(
+        edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")),
+        "component-labels",
+    )
+    while True:
+        near = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
+        spread = labels.join(near, labels.node == near.a).select(
+            "node", F.col("component").alias("old"), F.least("component", "near").alias("next")
+        )
+        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
+        moved = store_rows(
+            spread.join(jump, "next").select("node", "old", F.least("next", "further").alias("component")),
+            "component-labels",
+        )
+        labels = moved.select("node", "component")
+        if moved.where("old <> component").isEmpty():
+            return labels

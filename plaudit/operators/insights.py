@@ -1,4 +1,4 @@
-"""What sets a product's good reviews apart from its bad ones, and when its ratings changed."""
+"""What buyers say about a product, which reviews say it best, and when its ratings changed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import rating_words
-from plaudit.operators.ranking import top_k
+from plaudit.operators.ranking import top_k, top_one, top_with_ties
 from plaudit.operators.words import remove_stop_words, valid_rating
 from plaudit.sources.storage import store_rows
 
@@ -82,3 +82,42 @@ def rating_turning_points(reviews: DataFrame, min_reviews: int = 10) -> DataFram
     return top_k(best, ["product_id"], [F.asc("turn_date")], 1).select(
         "product_id", "turn_date", "reviews_before", "reviews_since", "avg_before", "avg_since", "strength"
     )
+
+
+def representative_reviews(reviews: DataFrame, stop_words: DataFrame, k: int = 3) -> DataFrame:
+    """Per product, up to ``k`` reviews that together use the words most of its reviews use.
+
+    A review gains 10 for every review that shares one of its words not covered yet,
+    and loses 1 for every word and review of the product.  The greatest gain is picked
+    until none is above 0.  Gains only fall, so reviews without one at first are left out
+    at once.
+    """
+    texts = reviews.where(F.col("review_body").isNotNull()).select("product_id", "review_id", "review_body")
+    texts = store_rows(texts.distinct().withColumn("text", F.monotonically_increasing_id()), "texts")
+    sizes = store_rows(texts.groupBy("product_id").agg(F.count("*").alias("reviews")), "review-counts")
+    words = F.explode(F.array_distinct(rating_words("review_body"))).alias("word")
+    used = store_rows(remove_stop_words(texts.select("product_id", "text", words), stop_words), "text-words")
+    counts = store_rows(used.groupBy("product_id", "word").agg(F.count("*").alias("n")), "word-counts")
+    weighed = used.join(counts, ["product_id", "word"])
+    costs = (
+        weighed.groupBy("product_id", "text")
+        .agg(F.sum("n").alias("common"), F.count("*").alias("words"))
+        .join(sizes, "product_id")
+        .withColumn("cost", F.col("reviews") * F.col("words"))
+        .where(10 * F.col("common") > F.col("cost"))
+    )
+    costs = store_rows(costs.select("text", "cost"), "text-costs")
+    open_words = store_rows(weighed.join(costs, "text"), "open-words")
+    ids = texts.select("text", "review_id")
+    picks = None
+    for rank in range(1, k + 1):
+        gains = open_words.groupBy("product_id", "text").agg((10 * F.sum("n") - F.first("cost")).alias("gain"))
+        first = top_with_ties(gains.where("gain > 0").join(ids, "text"), ["product_id"], [F.desc("gain"), F.asc("review_id")])
+        bodies = first.join(texts.select("text", "review_body"), "text")
+        best = top_one(bodies, ["product_id"], [F.asc("review_body")]).withColumn("rank", F.lit(rank))
+        best = store_rows(best, "picked-reviews")
+        picks = best if picks is None else picks.union(best)
+        if rank < k:
+            covered = store_rows(best.select("text").join(used, "text").select("product_id", "word"), "covered-words")
+            open_words = store_rows(open_words.join(covered, ["product_id", "word"], "left_anti"), "open-words")
+    return picks.select("product_id", "rank", "review_id", "review_body", "gain")

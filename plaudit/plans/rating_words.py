@@ -2,7 +2,8 @@
 
 The two-stage form keeps the classic shape of a counting job followed by an
 arg-max job, but as Spark stages: the counts are stored as ``key<TAB>count``
-text beside the table that the second stage reads, and the top word of each rating is written into one folder per rating.
+text, which the second stage reads, and the top word of each rating is written
+into one folder per rating.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from plaudit.operators import words as W
 from plaudit.plans.report import tsv_reviews
 from plaudit.sources.key_counts import (
     parse_key_count_lines,
+    scan_key_counts,
     split_rating_keys,
     write_key_counts,
 )
@@ -55,8 +57,8 @@ def top_word_by_rating_job(
 ) -> DataFrame:
     """Two-stage top word per rating over raw TSV lines.
 
-    Stage 1 stores the rating-word counts, also as ``key<TAB>count`` lines;
-    stage 2 picks each rating's top word from the stored counts and writes one
+    Stage 1 stores the rating-word counts as ``key<TAB>count`` lines; stage 2
+    picks each rating's top word from the stored lines and writes one
     folder per rating holding ``word<TAB>count``.  A rerun into the same folder
     replaces the earlier output.
     """
@@ -64,20 +66,28 @@ def top_word_by_rating_job(
     counts_dir = os.path.join(out, "counts")
     result_dir = os.path.join(out, "top_word")
     counts = W.word_count_by_rating(tsv_reviews(spark, data_dir), _stop_words(spark, data_dir))
-    stored = store_rows(counts, "rating-word-counts")
-    write_key_counts(stored, counts_dir, mode="overwrite")
-    return _write_top_words(W.argmax_word(stored), result_dir, mode="overwrite")
+    write_key_counts(counts, counts_dir, mode="overwrite")
+    return _write_top_words(_top_saved_words(scan_key_counts(spark, counts_dir)), result_dir, mode="overwrite")
+
 
+def _top_saved_words(key_counts: DataFrame) -> DataFrame:
+    """Each rating's top word; a key saved several times is compared, never summed."""
+    return W.argmax_word(split_rating_keys(key_counts))
 
-def argmax_word_by_rating_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Second stage alone: each rating's top word from saved count lines.
 
-    Every line is its own candidate; a key repeated across lines or files is
-    compared, never summed.  The result is written as one folder per rating.
+def argmax_word_by_rating_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, counts_dir: str | None = None
+) -> DataFrame:
+    """Second stage alone: each rating's top word from saved counts.
+
+    They are read from the files in ``counts_dir`` if it is given, otherwise from the
+    table of saved lines.  The result is written as one folder per rating.
     """
-    lines = read_table(spark, data_dir, "word_count_lines")
-    top = W.argmax_word(split_rating_keys(parse_key_count_lines(lines, "line")))
-    return _write_top_words(top, output_dir or new_run_dir(spark, "argmax_word_by_rating"))
+    if counts_dir:
+        saved = scan_key_counts(spark, counts_dir)
+    else:
+        saved = parse_key_count_lines(read_table(spark, data_dir, "word_count_lines"), "line")
+    return _write_top_words(_top_saved_words(saved), output_dir or new_run_dir(spark, "argmax_word_by_rating"))
 
 
 def top_word_by_rating_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
