@@ -24,64 +24,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plaudit.llm.components import connected_components
 from plaudit.llm.shingles import mixed, shingle_sets
 from plaudit.llm.vocabulary import bound_batches, free_worker, ship
+from plaudit.operators.graph import connected_components
 from plaudit.operators.joins import broadcast_if_small
-from plaudit.sources.storage import new_run_dir
+from plaudit.sources.storage import store_rows
 
-#: A shingle is frequent when at least this share of the documents hold it, so
-#: there are at most (mean shingles of a document) / FREQUENT of them.
+#: A shingle is frequent when at least this share of the documents hold it.
 FREQUENT = 0.001
+#: Places of the table that counts documents per shingle; shingles share places.
+PLACES = 1 << 20
 #: 64-bit words of the parities that travel with every index entry, and of the
 #: finer ones that candidates are checked with before their sets are compared.
 PARITY_WORDS, FINE_WORDS = 4, 64
 
 
-def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
-    """The sorted hashes of frequent shingles over all documents.
+def _places(own: np.ndarray) -> np.ndarray:
+    return (own >> np.uint64(40)).astype(np.int64) % PLACES
 
-    Tasks report the shingles that are frequent among their own documents, equal
-    sets counted once.  The choice only decides how a shingle is indexed.
+
+def shingle_classes(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, int]:
+    """How many documents hold a shingle, by place and in powers of two; the first frequent class.
+
+    Shingles are counted in a hashed table of fixed size, equal sets of a task once.
+    Those that share a place look more frequent than they are, which only decides
+    how they are indexed.
     """
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         free_worker()
+        counts, seen = np.zeros(PLACES, dtype=np.int64), set()
         for batch in batches:
-            sets = {own.tobytes(): own for own in shingle_sets(batch["text"], size)}
-            if sets:
-                found, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-                often = counts >= max(2, FREQUENT * len(sets))
-                yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": counts[often]})
+            for own in shingle_sets(batch["text"], size):
+                digest = hashlib.blake2b(own.tobytes(), digest_size=8).digest()
+                if digest not in seen:
+                    seen.add(digest)
+                    np.add.at(counts, _places(own), 1)
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"place": found, "n": counts[found]})
 
-    least = FREQUENT / 2 * docs.count()
     rows = (
         docs.select(F.col(text_col).alias("text"))
-        .mapInPandas(report, "shingle long, n long")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(3, least))
-        .select("shingle")
+        .mapInPandas(count, "place int, n long")
+        .groupBy("place")
+        .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("class"))
+        .toPandas()
     )
-    return np.sort(rows.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    classes = np.zeros(PLACES, dtype=np.int8)
+    classes[rows["place"]] = rows["class"]
+    usual = np.exp2(rows["class"].to_numpy(float)).sum() / PLACES
+    return classes, int(np.ceil(np.log2(max(3, FREQUENT * docs.count(), 4 * usual))))
 
 
-def index_entries(own: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def index_entries(own: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, int]:
     """The entries of one set of shingles, and how many of its shingles are rare.
 
+    ``classes`` tells each shingle's class, and ``frequent`` is the first frequent one.
+    Any order that depends on the shingle alone serves; the rarest come first, so
+    that documents which only share a passage rarely meet.
     At most ``spare`` shingles of the set can be missing from a similar one.
     With ``spare`` + 1 rare shingles, one of them is shared.  Otherwise the rare
     ones are followed by frequent ones, one more than are needed, and either a
     rare one or two of the frequent ones are shared.
     """
     spare = len(own) - -(-percent * len(own) // 100)
-    common = np.isin(own, frequent, assume_unique=True)
-    rare = own[~common]
-    if len(rare) > spare:
-        return rare[: spare + 1], len(rare)
-    often = own[common][: spare + 2 - len(rare)]
+    ordered = own[np.lexsort((own, classes))]
+    rare = int((classes < frequent).sum())
+    if rare > spare:
+        return ordered[: spare + 1], rare
+    often = ordered[rare : spare + 2]
     left, right = np.triu_indices(len(often), 1)
-    return np.concatenate([rare, mixed(mixed(often[left]) + often[right])]), len(rare)
+    return np.concatenate([ordered[:rare], mixed(mixed(often[left]) + often[right])]), rare
 
 
 def _parities(own: np.ndarray, words: int) -> np.ndarray:
@@ -110,16 +123,14 @@ def _narrowed(pairs: DataFrame, originals: DataFrame, percent: int) -> DataFrame
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets of shingles are similar enough."""
-    spark = docs.sparkSession
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([own.view(np.int64) for own in shingle_sets(texts, size)], dtype=object)
 
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    path = new_run_dir(spark, "shingle-sets")
-    docs.join(broadcast_if_small(asked), "id", "left_semi").select("id", shingles("text").alias("set")).write.parquet(path)
-    sets = spark.read.parquet(path)
+    texts = docs.join(broadcast_if_small(store_rows(asked, "asked-documents")), "id", "left_semi")
+    sets = store_rows(texts.select("id", shingles("text").alias("set")), "shingle-sets")
     joined = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("left")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("set").alias("right")), "b")
@@ -144,14 +155,10 @@ def similar_groups(
     spark = docs.sparkSession
     bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    frequent = ship(spark, frequent_shingles(docs, "text", size))
+    classes, frequent = shingle_classes(docs, "text", size)
+    classes = ship(spark, classes)
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
     @F.pandas_udf(
         "n long, digest binary, rare long, entries array<long>, fine array<long>, "
         + ", ".join(f"{p} long" for p in parities)
@@ -159,15 +166,17 @@ def similar_groups(
     def described(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for own in shingle_sets(texts, size):
-            entries, rare = index_entries(own, frequent.value, percent) if len(own) > 1 else (own[:0], 0)
+            entries, rare = own[:0], 0
+            if len(own) > 1:
+                entries, rare = index_entries(own, classes.value[_places(own)], frequent, percent)
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             found = len(own), digest, rare, entries.view(np.int64), _parities(own, FINE_WORDS)
             rows.append((*found, *_parities(own, PARITY_WORDS).tolist()))
         return pd.DataFrame(rows, columns=["n", "digest", "rare", "entries", "fine", *parities])
 
-    sets = stored(docs.select("id", described("text").alias("d")).select("id", "d.*"), "described-sets")
-    copies = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original"))
-    originals = stored(
+    sets = store_rows(docs.select("id", described("text").alias("d")).select("id", "d.*"), "described-sets")
+    copies = store_rows(sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original")), "set-originals")
+    originals = store_rows(
         sets.join(copies, (sets.digest == copies.digest) & (sets.id == copies.original)).dropDuplicates(["id"]).select(
             "id", "n", "rare", *parities, "fine", "entries"
         ),
@@ -175,7 +184,7 @@ def similar_groups(
     )
     facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")
-    shared = stored(
+    shared = store_rows(
         originals.select(F.explode("entries").alias("entry"), "id", "rare")
         .withColumn("pivot", F.min(F.struct("rare", "id")).over(bucket)["id"])
         .withColumn("members", F.count("*").over(bucket))
@@ -192,13 +201,13 @@ def similar_groups(
         .where(_may_link("x", "y", percent))
         .select("a", "b")
     )
-    links = stored(_verified(stored(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
+    links = store_rows(_verified(store_rows(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
 
     grouped = connected_components(links)
     placed = shared.join(grouped, shared.id == grouped.node, "left").select(
         "entry", "id", F.coalesce("component", "id").alias("component")
     )
-    apart = stored(
+    apart = store_rows(
         placed.withColumn("low", F.min("component").over(bucket))
         .withColumn("high", F.max("component").over(bucket))
         .where("low < high")
@@ -217,7 +226,7 @@ def similar_groups(
         .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
         .distinct()
     )
-    more = _verified(stored(_narrowed(across, originals, percent), "open-pairs"), docs, size, percent)
+    more = _verified(store_rows(_narrowed(across, originals, percent), "open-pairs"), docs, size, percent)
     final = connected_components(links.union(more))
     return (
         sets.select("id", "n", "digest")
