@@ -32,8 +32,9 @@ from plaudit.sources.storage import store_rows
 
 #: A shingle is frequent when at least this share of the documents hold it.
 FREQUENT = 0.001
-#: Places of the table that counts documents per shingle; shingles share places.
-PLACES = 1 << 20
+#: Places of the table that counts documents per shingle, and of a part that a task packs.
+#: Shingles share places.
+PLACES, PART = 1 << 20, 1 << 15
 #: 64-bit words of the parities that travel with every index entry, and of the
 #: finer ones that candidates are checked with before their sets are compared.
 PARITY_WORDS, FINE_WORDS = 4, 64
@@ -63,16 +64,24 @@ def shingle_classes(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarr
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"place": found, "n": counts[found]})
 
-    rows = (
+    def packed(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(PART, dtype=np.int8)
+        part[rows["place"] % PART] = np.log2(rows["n"])
+        return pd.DataFrame({"part": [key[0]], "classes": [part.tobytes()]})
+
+    parts = (
         docs.select(F.col(text_col).alias("text"))
         .mapInPandas(count, "place int, n long")
         .groupBy("place")
-        .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("class"))
-        .toPandas()
+        .agg(F.sum("n").alias("n"))
+        .groupBy(F.floor(F.col("place") / PART).alias("part"))
+        .applyInPandas(packed, "part int, classes binary")
+        .collect()
     )
     classes = np.zeros(PLACES, dtype=np.int8)
-    classes[rows["place"]] = rows["class"]
-    usual = np.exp2(rows["class"].to_numpy(float)).sum() / PLACES
+    for part, content in parts:
+        classes[part * PART : (part + 1) * PART] = np.frombuffer(content, dtype=np.int8)
+    usual = np.exp2(classes.astype(np.float32)).mean()
     return classes, int(np.ceil(np.log2(max(3, FREQUENT * docs.count(), 4 * usual))))
 
 
