@@ -194,22 +194,14 @@ def similar_groups(
     facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")
     shared = store_rows(
-        originals.select(F.explode("entries").alias("entry"), "id", "rare")
-        .withColumn("pivot", F.min(F.struct("rare", "id")).over(bucket)["id"])
+        originals.select(F.explode("entries").alias("entry"), "id", "rare", F.struct("n", *parities).alias("own"))
+        .withColumn("first", F.min(F.struct("rare", "id", "own")).over(bucket))
         .withColumn("members", F.count("*").over(bucket))
         .where("members > 1")
-        .select("entry", "id", "pivot"),
+        .select("entry", "id", F.col("first.id").alias("pivot"), _may_link("first.own", "own", percent).alias("may_link")),
         "shared-entries",
     )
-    to_pivot = (
-        shared.where("id <> pivot")
-        .select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-        .distinct()
-        .join(facts.select(F.col("id").alias("a"), F.col("facts").alias("x")), "a")
-        .join(facts.select(F.col("id").alias("b"), F.col("facts").alias("y")), "b")
-        .where(_may_link("x", "y", percent))
-        .select("a", "b")
-    )
+    to_pivot = shared.where("id <> pivot and may_link").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = store_rows(_verified(store_rows(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
 
     grouped = connected_components(links)
