@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from plaudit.llm.jaccard_groups import similar_groups
 from plaudit.llm.vocabulary import bound_batches, free_worker
 from plaudit.operators.joins import broadcast_if_small
-from plaudit.sources.storage import new_run_dir
+from plaudit.sources.storage import store_rows
 
 #: A line is repeated boilerplate above this number of a host's documents.
 LINE_DOCUMENTS = 20
 #: A document is depleted when less than this share of its words remains.
 REMAINING_SHARE = 0.2
+#: Most repeated lines that every task gets to know at once, at 8 bytes each.
+LISTED_LINES = 50_000
 
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,11 +73,10 @@ def _all_statistics(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_statistics(text or "") for text in texts], columns=[*STATISTICS])
 
 
-def _line_hash(line: Column) -> Column:
-    """The hash of a line without regard to case, digits and spacing; null without a word."""
+def _normalized(line: Column) -> Column:
+    """A line without regard to case, digits and spacing."""
     folded = F.regexp_replace(F.lower(line), r"\d", "0")
-    normalized = F.trim(F.regexp_replace(folded, r"[\x20\x09-\x0D]+", " "))
-    return F.when(normalized != "", F.xxhash64(normalized))
+    return F.trim(F.regexp_replace(folded, r"[\x20\x09-\x0D]+", " "))
 
 
 def _frequent(lines: DataFrame, document: str) -> DataFrame:
@@ -90,32 +91,35 @@ def _frequent(lines: DataFrame, document: str) -> DataFrame:
     )
 
 
-def repeated_lines(texts: DataFrame) -> DataFrame:
-    """``host, text_hash, repeated``: the hashes of a text's lines that are boilerplate on its host.
+def repeated_lines(texts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``repeated``, the hashes of lines that are boilerplate on a host, and the columns to join it on.
 
-    ``texts`` has ``host``, ``text_hash`` and ``text``.  Only texts with lines
-    that many different texts share are searched for near copies.
+    ``texts`` has ``host``, ``text_hash`` and ``text``.  Near copies are searched for
+    among texts that consist for the most part of lines that many texts share; a
+    text with more of its own to say counts for itself.  Usually few lines are repeated, and
+    each host gets one list.  Above ``LISTED_LINES`` every text gets a list of its own.
     """
-    spark = texts.sparkSession
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
-    hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
-    lines = stored(texts.select("host", "text_hash", hashes.alias("lines")), "document-lines").select(
-        "host", "text_hash", F.explode("lines").alias("line")
-    )
-    shared = stored(
-        lines.join(broadcast_if_small(_frequent(lines, "text_hash")), ["host", "line"]).distinct(), "shared-lines"
+    found = F.filter(F.array_distinct(F.transform(F.split("text", "\n"), _normalized)), lambda x: x != "")
+    entries = F.transform(found, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    total = F.aggregate("lines", F.lit(0), lambda size, entry: size + entry["size"]).alias("total")
+    lines = store_rows(texts.select("host", "text_hash", entries.alias("lines")), "document-lines").select(
+        "host", "text_hash", total, F.inline("lines")
     )
+    often = store_rows(_frequent(lines, "text_hash"), "frequent-lines")
+    shared = store_rows(lines.join(broadcast_if_small(often), ["host", "line"]).distinct(), "shared-lines")
     if not shared.isEmpty():
-        holders = broadcast_if_small(shared.select("text_hash").distinct())
-        groups = similar_groups(texts.join(holders, "text_hash", "left_semi"), id_col="text_hash")
-        grouped = shared.join(groups.select("text_hash", "component_id").distinct(), "text_hash")
-        shared = shared.join(broadcast_if_small(_frequent(grouped, "component_id")), ["host", "line"])
-    return shared.groupBy("host", "text_hash").agg(F.collect_set("line").alias("repeated"))
+        mostly = shared.groupBy("host", "text_hash").agg(F.sum("size").alias("shared"), F.first("total").alias("total"))
+        mostly = store_rows(mostly.where("2 * shared > total").select("text_hash").distinct(), "mostly-shared-texts")
+        groups = similar_groups(
+            texts.join(broadcast_if_small(mostly), "text_hash", "left_semi"), id_col="text_hash"
+        ).select("text_hash", "component_id")
+        grouped = shared.join(store_rows(groups.distinct(), "text-groups"), "text_hash", "left")
+        document = F.coalesce("component_id", "text_hash")
+        often = store_rows(_frequent(grouped.withColumn("document", document), "document"), "repeated-lines")
+    hashes = F.collect_set("line").alias("repeated")
+    if often.count() <= LISTED_LINES:
+        return F.broadcast(often.groupBy("host").agg(hashes)), ["host"]
+    return shared.join(often, ["host", "line"]).groupBy("host", "text_hash").agg(hashes), ["host", "text_hash"]
 
 
 def _judged(docs: DataFrame, min_words: int, columns: list[str], text_col: str, host_col: str) -> DataFrame:
@@ -129,16 +133,17 @@ def _judged(docs: DataFrame, min_words: int, columns: list[str], text_col: str,
         text.alias("text"),
     )
     statistics = F.pandas_udf(_all_statistics, ", ".join(f"{name} {kind}" for name, kind in STATISTICS.items()))
-    own = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("repeated", _line_hash(x)), F.lit(False)))
+    own = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("repeated", F.xxhash64(_normalized(x))))
     remaining = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
-    share = F.when(F.col("repeated").isNull() | (F.col("n_words") == 0), 0.0).otherwise(
+    share = F.when((F.col("remaining") == F.col("text")) | (F.col("n_words") == 0), 0.0).otherwise(
         1 - F.regexp_count("remaining", F.lit(WORD)) / F.col("n_words")
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    repeated, keys = repeated_lines(texts.drop("doc"))
     return (
         texts.withColumn("found", statistics("text"))
-        .join(broadcast_if_small(repeated_lines(texts.drop("doc"))), ["host", "text_hash"], "left")
-        .select("doc", "found.*", "repeated", remaining.alias("remaining"))
+        .join(repeated, keys, "left")
+        .select("doc", "found.*", "text", remaining.alias("remaining"))
         .withColumns({"base_failed": failed, "removed_share": share})
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= 1 - REMAINING_SHARE))
     )

@@ -9,6 +9,7 @@ import pytest
 from odd_texts import ODD_TEXTS, odd_docs
 from pyspark.sql import functions as F
 
+from plaudit.llm import quality
 from plaudit.llm import top_inner_products as search
 from plaudit.llm.quality import judge_quality, repeated_words
 
@@ -73,7 +74,9 @@ def test_quality_statistics_and_boilerplate(spark):
     assert judge_quality(docs.where("false")).count() == 0
 
 
-def test_repeated_lines_count_over_different_documents(spark):
+@pytest.mark.parametrize("listed", [quality.LISTED_LINES, 0])
+def test_repeated_lines_count_over_different_documents(spark, monkeypatch, listed):
+    monkeypatch.setattr(quality, "LISTED_LINES", listed)
     draw = random.Random(3)
 
     def line(n: int) -> str:
