@@ -44,6 +44,18 @@ MARKS = frozenset(
     " popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
+#: Elements whose end tag may be left out: what may follow one, and what it may lie in.
+MAY_STAY_OPEN = {
+    "p": (LINES, LINES - {"p"}),
+    "li": (frozenset({"li"}), frozenset({"ul", "ol", "menu"})),
+    "dt": (frozenset({"dt", "dd"}), frozenset({"dl"})),
+    "dd": (frozenset({"dt", "dd"}), frozenset({"dl"})),
+    "td": (frozenset({"td", "th", "tr", "tbody", "tfoot"}), frozenset({"table"})),
+    "th": (frozenset({"td", "th", "tr", "tbody", "tfoot"}), frozenset({"table"})),
+    "tr": (frozenset({"tr", "tbody", "tfoot"}), frozenset({"table"})),
+}
+#: Elements that a page's main text has, but hardly a part beside it.
+HEADING = frozenset({"h1", "main"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 PLAIN, INSIDE, ARTICLE_PROSE = range(3)
@@ -54,12 +66,33 @@ def text_lines(page: str) -> list[tuple[int, str]]:
 
     Lines of a page with an article are those inside it: ``ARTICLE_PROSE`` in
     paragraphs, headings, lists and cells, otherwise ``INSIDE``.  Other pages
-    give ``PLAIN`` lines.
+    give ``PLAIN`` lines.  An element that is named like a part beside the text, but
+    holds nearly all of the page's text or most of it with its heading, is looked into.
+    """
+    opened: set[int] = set()
+    while True:
+        lines, named = _split(page, opened)
+        kept = sum(len(text) for _, text in lines)
+        everything = kept + sum(size for _, size, _ in named)
+        wraps = {at for at, size, main in named if 2 * size > everything and (main or 10 * kept < size)}
+        if not wraps:
+            return lines
+        opened |= wraps
+
+
+def _split(page: str, opened: set[int]) -> tuple[list[tuple[int, str]], list[tuple[int, int, bool]]]:
+    """The lines of a page, and the elements hidden for their names.
+
+    Each of those comes with its place, its amount of text, and whether the page's
+    heading or main element is inside.  Those at the places in ``opened`` aren't hidden.
     """
     lines: list[tuple[int, str]] = []
+    named: list[tuple[int, int, bool]] = []
     parts: list[str] = []
     articles, prose, at = 0, False, 0
-    hidden, depth = "", 0  # the element that hides its content, and how many of its name are open
+    # The element that hides its content, how many elements are open inside that end
+    # like it, where it starts, whether for its name, its text, and whether a heading is inside.
+    hidden, depth, start, by_name, size, main = "", 0, 0, False, 0, False
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -67,40 +100,63 @@ def text_lines(page: str) -> list[tuple[int, str]]:
         if text:
             lines.append(((ARTICLE_PROSE if prose else INSIDE) if articles else PLAIN, text))
 
+    def uncover() -> None:
+        nonlocal hidden
+        hidden = ""
+        if by_name:
+            named.append((start, size, main))
+
     for token in _TOKEN.finditer(page):
-        if not hidden:
-            parts.append(page[at : token.start()])
+        between = page[at : token.start()]
+        if hidden:
+            size += len(between.strip())
+        else:
+            parts.append(between)
         at = token.end()
         tag, closes = (token["tag"] or "").lower(), bool(token["end"])
         if hidden:
-            if tag == hidden:
-                depth += -1 if closes else 1
-                if not depth:
-                    hidden = ""
-            continue
+            followers, parents = MAY_STAY_OPEN.get(hidden, (frozenset(), frozenset()))
+            nested = tag in (parents or {hidden})
+            if closes and depth:
+                depth -= nested
+                continue
+            if not closes and (depth or tag not in followers):
+                depth += nested
+                main |= tag in HEADING
+                continue
+            if closes and tag != hidden and tag not in parents:
+                continue
+            uncover()
+            if closes and tag == hidden:
+                continue
         if tag == "br":
             parts.append(" ")
         if tag not in LINES and tag not in BESIDE and not token["attributes"]:
             continue
-        named = {
+        words = {
             word
             for values in _NAMED.findall(token["attributes"] or "")
             for word in re.split(r"[\s_-]+", "".join(values).lower())
         }
-        header = tag == "header" and not articles
-        if not closes and tag not in VOID and tag != "body" and (tag in BESIDE or header or named & MARKS):
+        beside = tag in BESIDE or (tag == "header" and not articles)
+        marked = bool(words & MARKS) and token.start() not in opened
+        if not closes and tag not in VOID and tag != "body" and (beside or marked):
             finish()
-            hidden, depth = tag, 1
+            hidden, depth, start, by_name = tag, 0, token.start(), not beside
+            size, main = 0, tag in HEADING
         elif tag in LINES:
             finish()
             if tag in ("article", "main"):
                 articles = max(0, articles + (-1 if closes else 1))
             prose = tag in PROSE and not closes
-    if not hidden:
+    if hidden:
+        size += len(page[at:].strip())
+        uncover()
+    else:
         parts.append(page[at:])
     finish()
     own = [line for line in lines if line[0] != PLAIN]
-    return own or lines
+    return own or lines, named
 
 
 def shared_lines(left: list[str], right: list[str]) -> set[int]:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 #: What is looked for; a match is validated before it is replaced.
-EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@[\w-]++(?:\.[\w-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@[\w-]++(?:\.[\w-]++)++"
 ACCESS_KEY = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
+#: An international bank account number, with or without spaces.
+ACCOUNT = r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b"
 HEX_SECRET = r"\b(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{16,}\b"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 ISO_DATE = r"\b\d{4}-\d\d-\d\d\b"
@@ -113,6 +115,25 @@ def _card_within(text: Column, key: str) -> Column:
     return F.when(number != "", F.replace(text, number, _card(number, key)))
 
 
+def _remainder(signs: Column) -> Column:
+    """``signs`` as a number modulo 97, with A to Z standing for 10 to 35."""
+    return F.aggregate(
+        F.filter(F.split(signs, ""), lambda c: c != ""),
+        F.lit(0),
+        lambda total, c: F.when(c.rlike("[0-9]"), total * 10 + c.cast("int")).otherwise(total * 100 + F.ascii(c) - 55) % 97,
+    )
+
+
+def _account(text: Column, key: str) -> Column:
+    """Another account number of the same country with correct check digits."""
+    signs = F.translate(text, " ", "")
+    country, check, own = (F.substring(signs, start, length) for start, length in ((1, 2), (3, 2), (5, 30)))
+    other = permuted_signs(own, key, "account")
+    digits = F.lpad((98 - _remainder(F.concat(other, country, F.lit("00")))).cast("string"), 2, "0")
+    number = F.filter(F.split(F.concat(country, digits, other), ""), lambda c: c != "")
+    return F.when(_remainder(F.concat(own, country, check)) == 1, _filled(text, "[0-9A-Z]", number))
+
+
 def _network_address(text: Column, key: str) -> Column:
     parts = F.split(text, r"\.").cast("array<int>")
     changed = permuted(parts, F.array_repeat(F.lit(256), 4), key, "address")
@@ -148,6 +169,7 @@ def _pseudonym(found: Column, key: str) -> Column:
     def follows(*patterns: str) -> Column:
         return found.rlike(f"^(?:{'|'.join(patterns)})$")
 
+    secret = permuted_signs(found, key, "secret", letters=6)
     at = F.instr(found, "@")
     country = F.length(F.regexp_extract(found, r"^\+\d{1,3}(?=[ .-])|^\+\d\d?", 0))
     return (
@@ -156,7 +178,8 @@ def _pseudonym(found: Column, key: str) -> Column:
             F.concat(permuted_signs(F.substring(found, F.lit(1), at - 1), key, "mail"), F.substring(found, at, F.length(found))),
         )
         .when(follows(ACCESS_KEY), F.concat(F.substring(found, 1, 4), permuted_signs(F.substring(found, 5, 16), key, "key")))
-        .when(follows(HEX_SECRET), permuted_signs(found, key, "secret", letters=6))
+        .when(follows(ACCOUNT), F.coalesce(_account(found, key), F.when(follows(HEX_SECRET), secret), _card_within(found, key)))
+        .when(follows(HEX_SECRET), secret)
         .when(follows(ADDRESS), _network_address(found, key))
         .when(follows(ISO_DATE, DAY_DATE), _date(found, key))
         .when(follows(NATIONAL_ID), permuted_signs(found, key, "national"))
@@ -171,7 +194,7 @@ def pseudonymized(text: Column, key: str) -> Column:
     Null texts stay null with 0 pseudonyms.  Texts without such values are
     returned as they are.
     """
-    sought = "|".join((EMAIL, ACCESS_KEY, HEX_SECRET, ISO_DATE, DAY_DATE, NATIONAL_ID, PHONE, ADDRESS, CARD_BEFORE, CARD))
+    sought = "|".join((EMAIL, ACCESS_KEY, ACCOUNT, HEX_SECRET, ISO_DATE, DAY_DATE, NATIONAL_ID, PHONE, ADDRESS, CARD_BEFORE, CARD))
     matches = F.regexp_extract_all(text, F.lit(sought), F.lit(0))
     replaced = F.transform(
         matches, lambda found: F.struct(found.alias("found"), _pseudonym(found, key).alias("pseudonym"))
@@ -194,8 +217,9 @@ def pseudonymized(text: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its ``text`` with pseudonyms and their number ``n_pseudonyms``.
 
-    Runs without a shuffle.  Repeated rows are treated each, an empty table
-    gives an empty result, and columns other than the two named are ignored.
+    Runs without a shuffle.  Texts of any length are searched as a whole.  Repeated
+    rows are treated each, an empty table gives an empty result, and columns other
+    than the two named are ignored.
     """
     changed = pseudonymized(F.col(text_col), key)
     return docs.select(F.col(id_col), changed.alias("changed")).select(id_col, "changed.*")

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.vocabulary import Memo, bound_batches, once_per_worker, ship, spaced_parts
+from plaudit.llm.vocabulary import LONGEST, Memo, bound_batches, once_per_worker, ship, spaced_parts
 
 #: Rows of the broadcast table; at under 40 bytes a row it stays below 3 MB.
 FREQUENT = 65_536
@@ -29,7 +29,7 @@ REPORTED, TRACKED = 16_384, 200_000
 
 
 def frequent_pretokens(docs: DataFrame, text_col: str = "text", limit: int = FREQUENT) -> list[str]:
-    """The most frequent pre-tokens over all texts, most frequent first.
+    """The most frequent pre-tokens of up to ``LONGEST`` characters, most frequent first.
 
     Every text is counted.  Each task drops its rarest counters when it holds
     too many, so counts near the cut are approximate; they only decide which
@@ -41,7 +41,7 @@ def frequent_pretokens(docs: DataFrame, text_col: str = "text", limit: int = FRE
         for batch in batches:
             for text in batch["text"]:
                 if text:
-                    counts.update(text.split())
+                    counts.update([part for part in text.split() if len(part) <= LONGEST])
                     if len(counts) > 2 * TRACKED:
                         counts = Counter(dict(counts.most_common(TRACKED)))
         yield pd.DataFrame(counts.most_common(REPORTED), columns=["part", "n"])

@@ -19,6 +19,9 @@ _RUNS = re.compile(" +[^ ]*")
 
 #: Memo entries a worker keeps; at roughly 250 bytes each this is about 75 MB.
 MEMO_LIMIT = 300_000
+#: Characters of the longest word that a worker remembers.  In scripts without
+#: spaces, a "word" can be a whole text.
+LONGEST = 32
 #: Texts in one batch for a Python worker.
 BATCH_TEXTS = 1_000
 
@@ -71,7 +74,8 @@ class Memo(dict):
     """A dictionary that computes missing values and forgets them at a fixed size.
 
     ``seed`` entries are the permanent first tier; computed entries form the
-    second tier, which is emptied whenever it reaches ``limit``.
+    second tier, which is emptied whenever it reaches ``limit``.  Values of keys
+    over ``LONGEST`` are computed each time.
     """
 
     def __init__(self, compute: Callable, seed: Iterable = (), limit: int = MEMO_LIMIT):
@@ -80,6 +84,8 @@ class Memo(dict):
         self._limit = limit + len(self)
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self._compute(key)
         if len(self) >= self._limit:
             self.clear()
             self.update(self._seed)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from plaudit.llm.main_text import extract_main_text, shared_lines, text_lines
 
 
@@ -30,6 +32,30 @@ def test_article_without_its_surroundings():
     assert text_lines("") == [] and text_lines("<p") == [] and text_lines("just text") == [(0, "just text")]
 
 
+STORY = "<h1>Tin cups</h1><p>They last for years and years.<p>Wash them by hand, and never in the machine."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article></div><div class="sidebar">More</div>',
+        f'<div class="has-sidebar"><main>{STORY}</main></div>',
+        f'<article class="post tag-banner">{STORY}</article><div class=comments><p>{"Nice! " * 9}</div>',
+        f'<article><p class="notice">Ad{STORY}</article>',
+        f'<article><ul><li class="share">Share<ul><li>Mail<li>Print</ul><li></ul>{STORY}</article>',
+        f'<article><table><tr><td class=ad>Buy<table><tr><td>now</table><tr><td></table>{STORY}</article>',
+    ],
+)
+def test_articles_survive_misleading_names_and_missing_end_tags(page):
+    expected = ["Tin cups", "They last for years and years.", "Wash them by hand, and never in the machine."]
+    assert [text for _, text in text_lines(page)] == expected
+
+
+def test_long_comments_stay_out():
+    page = f'<article><h1>Cups</h1><div>Short but true, says the owner.</div></article><div id=comments>{"<article><p>Nice</p></article>" * 40}</div>'
+    assert [text for _, text in text_lines(page)] == ["Cups", "Short but true, says the owner."]
+
+
 def test_differencing_removes_the_template(spark):
     def page(i: int) -> str:
         body = "".join(f"<div>Story {i} sentence {j} is only here, at length.</div>" for j in range(3))

@@ -64,6 +64,25 @@ def test_capital_secrets_and_cards_beside_numbers(spark):
     assert rows[5][0][:19].replace(" ", "") == other and "03.05.1984" not in rows[5][0]
 
 
+def test_account_numbers(spark):
+    def valid(number: str) -> bool:
+        signs = number.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]  # made up
+    rows = changed(spark, [f"to {number}." for number in numbers] + ["AB12 4111 1111 1111 1111", "ON12 MORE DAYS"])
+    found = [text[3:-1] for text, _ in rows[:3]]
+    assert all(map(valid, found)) and found[0].replace(" ", "") == found[1] and not set(found) & set(numbers)
+    assert [[c == " " for c in number] for number in found] == [[c == " " for c in number] for number in numbers]
+    assert [number[:2] for number in found] == ["DE", "DE", "GB"]
+    assert "4111 1111 1111 1111" not in rows[3][0] and rows[4] == ("ON12 MORE DAYS", 0)
+
+
+def test_endless_domain(spark):
+    ((text, n),) = changed(spark, ["jo@a" + ".b" * 50_000])
+    assert n == 1 and text.endswith("@a" + ".b" * 50_000)
+
+
 def test_other_texts_stay(spark, odd_docs):
     rows = pseudonymize(odd_docs, "k").collect()
     assert len(rows) == len(ODD_TEXTS) + 1

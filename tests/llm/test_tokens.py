@@ -119,3 +119,9 @@ def test_plan_size_does_not_follow_the_number_of_pieces():
     total = sum(k * n for k, n in counts.items())
     last = few.iloc[few["base"].argmax()]
     assert last["base"] + 1 <= total / 1024 * 1.01 + 1
+
+
+def test_workers_forget_texts_without_spaces():
+    memo = Memo(len)
+    assert [memo[chr(0x4E00 + i) * 3000] for i in range(1000)] == [3000] * 1000
+    assert not memo and memo["short"] == 5 and len(memo) == 1
