@@ -193,27 +193,31 @@ def similar_groups(
     )
     facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")
-    shared = store_rows(
-        originals.select(F.explode("entries").alias("entry"), "id", "rare", F.struct("n", *parities).alias("own"))
-        .withColumn("first", F.min(F.struct("rare", "id", "own")).over(bucket))
+    # Most entries belong to one document, so facts join those that are left.
+    met = (
+        originals.select(F.explode("entries").alias("entry"), "id", "rare")
         .withColumn("members", F.count("*").over(bucket))
         .where("members > 1")
-        .select("entry", "id", F.col("first.id").alias("pivot"), _may_link("first.own", "own", percent).alias("may_link")),
-        "shared-entries",
+        .select("entry", "id", "rare")
+    )
+    shared = store_rows(store_rows(met, "met-entries").join(facts, "id"), "shared-entries")
+    to_pivot = (
+        shared.withColumn("pivot", F.min(F.struct("rare", "id", "facts")).over(bucket))
+        .where((F.col("id") != F.col("pivot.id")) & _may_link("pivot.facts", "facts", percent))
+        .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
+        .distinct()
     )
-    to_pivot = shared.where("id <> pivot and may_link").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = store_rows(_verified(store_rows(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
 
     grouped = connected_components(links)
     placed = shared.join(grouped, shared.id == grouped.node, "left").select(
-        "entry", "id", F.coalesce("component", "id").alias("component")
+        "entry", "id", "facts", F.coalesce("component", "id").alias("component")
     )
     apart = store_rows(
         placed.withColumn("low", F.min("component").over(bucket))
         .withColumn("high", F.max("component").over(bucket))
         .where("low < high")
-        .drop("low", "high")
-        .join(facts, "id"),
+        .drop("low", "high"),
         "open-entries",
     )
     left, right = (apart.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "facts"))) for side in "xy")
