@@ -8,6 +8,7 @@ pick a fresh folder of its own and record it in the session.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -51,3 +52,13 @@ def store_rows(df: DataFrame, job_name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job_name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries.
+
+    It does so once the driver has collected the plans that refer to them, which by
+    itself may take longer than a job with many large steps has disk space for.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
