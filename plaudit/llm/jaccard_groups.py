@@ -28,7 +28,7 @@ from plaudit.llm.shingles import mixed, shingle_sets
 from plaudit.llm.vocabulary import bound_batches, free_worker, ship
 from plaudit.operators.graph import connected_components
 from plaudit.operators.joins import broadcast_if_small
-from plaudit.sources.storage import store_rows
+from plaudit.sources.storage import release_shuffles, store_rows
 
 #: A shingle is frequent when at least this share of the documents hold it.
 FREQUENT = 0.001
@@ -162,6 +162,7 @@ def similar_groups(
     other than the two named are ignored.  Shingles are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
+    release_shuffles(spark)
     bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     classes, frequent = shingle_classes(docs, "text", size)
@@ -191,6 +192,7 @@ def similar_groups(
         ),
         "original-sets",
     )
+    release_shuffles(spark)
     facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")
     # Most entries belong to one document, so facts join those that are left.
@@ -201,6 +203,7 @@ def similar_groups(
         .select("entry", "id", "rare")
     )
     shared = store_rows(store_rows(met, "met-entries").join(facts, "id"), "shared-entries")
+    release_shuffles(spark)
     to_pivot = (
         shared.withColumn("pivot", F.min(F.struct("rare", "id", "facts")).over(bucket))
         .where((F.col("id") != F.col("pivot.id")) & _may_link("pivot.facts", "facts", percent))
@@ -208,7 +211,7 @@ def similar_groups(
         .distinct()
     )
     links = store_rows(_verified(store_rows(_narrowed(to_pivot, originals, percent), "pivot-pairs"), docs, size, percent), "pivot-links")
-
+    release_shuffles(spark)
     grouped = connected_components(links)
     placed = shared.join(grouped, shared.id == grouped.node, "left").select(
         "entry", "id", "facts", F.coalesce("component", "id").alias("component")
