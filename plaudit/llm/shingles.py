@@ -12,7 +12,7 @@ _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bytes of text handled at once; each needs some 60 bytes of memory meanwhile.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

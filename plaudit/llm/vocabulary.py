@@ -8,11 +8,13 @@ has met in a :class:`Memo`.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import re
 from collections.abc import Callable, Hashable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _RUNS = re.compile(" +[^ ]*")
@@ -51,6 +53,18 @@ def ship(spark: SparkSession, value):
 _built: dict = {}
 
 
+def _return_memory() -> None:
+    """Hand this worker's unused memory back to the machine, which it shares with the executor.
+
+    Python, Arrow and the C library otherwise keep what they have freed for later use.
+    """
+    gc.collect()  # values and their memo tables refer to one another
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def once_per_worker(key: Hashable, build: Callable):
     """``build()``'s value, kept by this Python worker until another key is asked for.
 
@@ -58,16 +72,15 @@ def once_per_worker(key: Hashable, build: Callable):
     """
     if key not in _built:
         _built.clear()
-        gc.collect()  # values and their memo tables refer to one another
+        _return_memory()
         _built[key] = build()
     return _built[key]
 
 
 def free_worker() -> None:
-    """Drop what an earlier operator left in this Python worker."""
-    if _built:
-        _built.clear()
-        gc.collect()
+    """Drop what earlier operators left in this Python worker, and the memory they used."""
+    _built.clear()
+    _return_memory()
 
 
 class Memo(dict):
