@@ -80,6 +80,9 @@ JOBS = {
     "representative_reviews": insights.representative_reviews_job,
     "word_bursts": insights.word_bursts_job,
     "product_title_matches": insights.product_title_matches_job,
+    "review_phrases_by_product": insights.review_phrases_by_product_job,
+    "product_catalogue": insights.product_catalogue_job,
+    "product_review_forecast": insights.product_review_forecast_job,
     "streaming_review_ingest": streaming.streaming_review_ingest_job,
     "streaming_word_count_by_rating": streaming.streaming_word_count_by_rating_job,
     "streaming_top_word_by_rating": streaming.streaming_top_word_by_rating_job,
