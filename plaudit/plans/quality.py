@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.operators import quality as Q
-from plaudit.sources.keyed_table import SnapshotTable
 from plaudit.sources.review_tsv import (
     REVIEW_COLUMNS,
     parse_review_lines,
@@ -71,20 +70,20 @@ def typed_review_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_review_rows(parse_review_lines(lines))
 
 
-def _latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = existing.select(*LATEST_COLUMNS).unionByName(incoming.select(*LATEST_COLUMNS))
-    return Q.latest_by_review_id(both)
-
+def upsert_review_lines(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Add raw review lines to the review table; return its current rows.
 
-def latest_review_table(spark: SparkSession, table_dir: str) -> SnapshotTable:
-    """The review table keyed by review id in which a later line replaces an earlier one."""
-    return SnapshotTable(spark, table_dir, _latest)
+    The table keeps the latest line of every review id of each run.  Its current rows are
+    the latest of those, so lines that are added again, as after a stop, change nothing.
+    """
+    reviews = parse_review_lines(lines).where(F.col("review_id").isNotNull())
+    Q.latest_by_review_id(reviews.select(*LATEST_COLUMNS)).write.mode("append").parquet(table_dir)
+    return latest_reviews(lines.sparkSession, table_dir)
 
 
-def upsert_review_lines(lines: DataFrame, table_dir: str) -> DataFrame:
-    """Merge raw review lines into the keyed table; return its current rows."""
-    reviews = parse_review_lines(lines).where(F.col("review_id").isNotNull())
-    return latest_review_table(lines.sparkSession, table_dir).merge(reviews.select(*LATEST_COLUMNS))
+def latest_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of the table that :func:`upsert_review_lines` writes."""
+    return Q.latest_by_review_id(spark.read.parquet(table_dir))
 
 
 def review_latest_by_id_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -119,9 +119,7 @@ def test_latest_by_id_upsert_is_idempotent_and_resumable(spark, scratch_dir):
     table_dir = os.path.join(scratch_dir, "latest")
     quality.upsert_review_lines(lines.where(F.col("file_name") == files[0]), table_dir)
     quality.upsert_review_lines(lines, table_dir)
-    table = quality.latest_review_table(spark, table_dir)
-    versions = table.committed_versions()
-    assert len(versions) == 2
+    stored = normalize(quality.latest_reviews(spark, table_dir).collect())
     grown = lines.where(F.col("file_name") == files[0]).where("line_no = 2").withColumn("line_no", F.lit(10**6))
     other = os.path.join(scratch_dir, "grown")
     first = lines.where((F.col("file_name") == files[0]) & (F.col("line_no") < 50))
@@ -130,9 +128,10 @@ def test_latest_by_id_upsert_is_idempotent_and_resumable(spark, scratch_dir):
     after = quality.upsert_review_lines(first.union(renamed), other)
     assert after.where("review_id = 'RNEW'").count() == 1
     quality.upsert_review_lines(lines, table_dir)
-    assert table.committed_versions() == versions
+    again = quality.latest_reviews(spark, table_dir)
+    assert normalize(again.collect()) == stored
     expected = Q.latest_by_review_id(parse_review_lines(lines)).select(*quality.LATEST_COLUMNS)
-    assert normalize(table.read().select(*quality.LATEST_COLUMNS).collect()) == normalize(expected.collect())
+    assert normalize(again.select(*quality.LATEST_COLUMNS).collect()) == normalize(expected.collect())
 
 
 def test_text_line_helpers(spark, scratch_dir):
