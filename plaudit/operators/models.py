@@ -9,9 +9,13 @@ review always lands on the same side and repeated rows stay together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -35,6 +39,10 @@ TRAINING_LEVEL = StorageLevel.MEMORY_AND_DISK
 HELPFULNESS_TEXT_FEATURES = 1 << 13
 CLUSTER_FEATURES = 1 << 14
 TOPIC_FEATURES = 1 << 15
+#: Passes over all reviews that learn topics, and steps that settle one text's topics in each.
+TOPIC_ROUNDS, TEXT_STEPS = 20, 8
+#: Texts whose topics are worked out at once.
+PART_TEXTS = 500
 
 
 def is_test_row() -> F.Column:
@@ -154,26 +162,86 @@ def body_words_without_stops(reviews: DataFrame, stop_words: DataFrame) -> DataF
     return reviews.withColumn("words", F.filter(rating_words("review_body"), lambda w: ~w.isin(stops)))
 
 
+def _parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in parts whose numbers fit the processor's cache."""
+    return (texts[at : at + PART_TEXTS] for at in range(0, len(texts), PART_TEXTS))
+
+
+def _topic_shares(texts: pd.Series, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all ``texts``, each word's shares of the topics, and each text's words by topic.
+
+    A word's shares depend on how often a topic uses it and on how much of the text the topic
+    has, so both are found in turn.  ``topics`` holds the chance of every hashed word by topic.
+    """
+    sizes = texts.str.len().to_numpy(dtype=np.int64)
+    words = np.concatenate([np.zeros(0, dtype=np.int64), *texts])
+    counts = np.zeros((len(topics), len(texts)), dtype=np.float32)
+    filled = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    chances = topics[:, words]
+    shares = chances / chances.sum(axis=0)
+    for _ in range(TEXT_STEPS):
+        if len(words):
+            counts[:, filled] = np.add.reduceat(shares, starts, axis=1)
+        shares = chances * np.repeat(counts + np.float32(1 / len(topics)), sizes, axis=1)
+        shares /= shares.sum(axis=0)
+    return words, shares, counts
+
+
+def _learned_topics(texts: DataFrame, k: int, features: int, rounds: int, seed: int) -> np.ndarray:
+    """The chance of every hashed word by topic, learned from all ``texts`` in every round.
+
+    Tasks add up their own texts' words by topic; the driver gets the sums, whose size is fixed.
+    """
+    names = [f"topic_{i}" for i in range(k)]
+    counts = np.random.default_rng(seed).exponential(size=(k, features))
+    for _ in range(rounds):
+        smoothed = counts + 1 / k
+        known = texts.sparkSession.sparkContext.broadcast(
+            (smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+        )
+
+        def words_by_topic(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
+            total = np.zeros((k, features))
+            for part in (part for batch in batches for part in _parts(batch["words"])):
+                words, shares, _ = _topic_shares(part, known.value)
+                for own, share in zip(total, shares):
+                    own += np.bincount(words, weights=share, minlength=features)
+            used = np.flatnonzero(total.any(axis=0))
+            yield pd.DataFrame({"word": used, **dict(zip(names, total[:, used]))})
+
+        added = texts.select("words").mapInPandas(words_by_topic, "word int, " + ", ".join(f"{n} double" for n in names))
+        sums = added.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toPandas()
+        counts = np.zeros((k, features))
+        counts[:, sums["word"]] = sums[names].to_numpy().T
+        known.unpersist()
+    smoothed = counts + 1 / k
+    return (smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def topic_model(
     reviews: DataFrame, stop_words: DataFrame, k: int = 10, features: int = TOPIC_FEATURES, seed: int = 7
 ) -> DataFrame:
-    """Latent topics of review bodies (online LDA); each review's topic mixture.
+    """Latent topics of review bodies (latent Dirichlet allocation); each review's topic mixture.
 
-    Words are hashed, so none is left out, and every step learns from all
+    Words are hashed, so none is left out, and every round learns from all
     reviews.  Returns ``review_id``, ``top_topic`` and ``topic_mixture`` (k weights
     summing to 1); a review without words has an even mixture and no top topic.
     """
     rows = body_words_without_stops(reviews.where(F.col("review_body").isNotNull()), stop_words)
-    rows = store_rows(rows.select("review_id", "words"), "topic-words")
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
-    lda = LDA(k=k, maxIter=20, optimizer="online", subsamplingRate=1.0, seed=seed, featuresCol="counts")
-    model = Pipeline(stages=[counts, lda]).fit(rows)
-    mixture = vector_to_array("topicDistribution")
-    has_words = F.size("words") > 0
-    return model.transform(rows).select(
-        "review_id",
-        F.when(has_words, F.array_position(mixture, F.array_max(mixture)).cast("int")).alias("top_topic"),
-        F.when(has_words, mixture).otherwise(F.array_repeat(F.lit(1.0 / k), k)).alias("topic_mixture"),
+    hashed = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(features)).cast("int"))
+    rows = store_rows(rows.select("review_id", hashed.alias("words")), "topic-words")
+    topics = rows.sparkSession.sparkContext.broadcast(_learned_topics(rows, k, features, TOPIC_ROUNDS, seed))
+
+    @F.pandas_udf("array<double>")
+    def mixture(texts: pd.Series) -> pd.Series:
+        counts = [np.zeros((k, 0)), *(_topic_shares(part, topics.value)[2] for part in _parts(texts))]
+        weights = np.concatenate(counts, axis=1).T + 1 / k
+        return pd.Series(list(weights / weights.sum(axis=1, keepdims=True)), dtype=object)
+
+    top = F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int")
+    return rows.withColumn("topic_mixture", mixture("words")).select(
+        "review_id", F.when(F.size("words") > 0, top).alias("top_topic"), "topic_mixture"
     )
 
 

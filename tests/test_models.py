@@ -95,6 +95,16 @@ def test_topics_and_clusters_separate_themes(spark):
     assert separates(clusters)
 
 
+def test_topics_do_not_depend_on_how_reviews_are_stored(spark):
+    reviews, stops = two_themes(spark)
+    found = [
+        {r.review_id: r.topic_mixture for r in M.topic_model(rows, stops, k=2, features=256).collect()}
+        for rows in (reviews.coalesce(1), reviews.repartition(5))
+    ]
+    assert found[0].keys() == found[1].keys()
+    assert all(abs(found[0][name][0] - found[1][name][0]) < 1e-3 for name in found[0])
+
+
 def test_words_used_alike_have_close_vectors(spark):
     # Made-up sentences in which "tv" and "radio" take the same places.
     draw = random.Random(5)
