@@ -38,6 +38,9 @@ TEXT_FEATURES = 1 << 16
 TRAINING_LEVEL = StorageLevel.MEMORY_AND_DISK
 HELPFULNESS_TEXT_FEATURES = 1 << 13
 CLUSTER_FEATURES = 1 << 14
+#: Reviews whose vectors one task reads in every step of clustering.  Stored as words they
+#: take a tenth of the space, so partitions made by the size of files would be too large.
+CLUSTER_TASK_ROWS = 100_000
 TOPIC_FEATURES = 1 << 15
 #: Passes over all reviews that learn topics, and steps that settle one text's topics in each.
 TOPIC_ROUNDS, TEXT_STEPS = 20, 8
@@ -281,6 +284,12 @@ def word_embeddings(
     return weighted.select("word", F.transform("vector", lambda x: x / F.greatest(norm, F.lit(1e-12))).alias("vector"))
 
 
+def spread_rows(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` in enough partitions that none holds many more than ``most``."""
+    needed = -(-rows.count() // most)
+    return rows.repartition(needed) if needed > rows.rdd.getNumPartitions() else rows
+
+
 def kmeans_clusters(reviews: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster reviews by normalized TF-IDF of their words; ``review_id``, ``cluster``."""
     rows = review_text_tokens(reviews.where(F.col("review_body").isNotNull()))
@@ -289,5 +298,5 @@ def kmeans_clusters(reviews: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"),
     ]
-    model = Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=stages).fit(spread_rows(rows, CLUSTER_TASK_ROWS))
     return model.transform(rows).select("review_id", F.col("cluster").cast("int").alias("cluster"))

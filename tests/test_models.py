@@ -95,6 +95,13 @@ def test_topics_and_clusters_separate_themes(spark):
     assert separates(clusters)
 
 
+def test_clustering_reads_large_tables_in_bounded_parts(spark):
+    rows = M.spread_rows(spark.range(1000).coalesce(1), 100)
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 120
+    assert M.spread_rows(spark.range(50).coalesce(1), 100).rdd.getNumPartitions() == 1
+
+
 def test_topics_do_not_depend_on_how_reviews_are_stored(spark):
     reviews, stops = two_themes(spark)
     found = [
