@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from plaudit.operators import models as M
+from plaudit.operators import near_duplicates
 from plaudit.operators.near_duplicates import near_duplicate_groups
+from plaudit.sources.storage import store_rows
 from plaudit.sources.tables import read_table
 
 FOLDER = "sf0.1"
@@ -145,3 +147,18 @@ def test_near_duplicates_found_without_false_groups(spark):
     assert all(got[name].group_size == 3 for name in ("R1", "R2", "R3"))
     assert all(got[f"C{i}"].group_id == got[f"C{i + 1}"].group_id for i in range(0, 400, 2))
     assert max(r.group_size for r in got.values()) == 3
+
+
+def test_near_duplicates_keep_no_band_keys_of_single_bodies(spark, monkeypatch):
+    stored = {}
+
+    def recorded(df, name):
+        stored[name] = store_rows(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(near_duplicates, "store_rows", recorded)
+    # Made-up bodies without a word in common.
+    rows = [(f"R{i}", "P", " ".join(f"w{i}x{j}" for j in range(8))) for i in range(50)]
+    df = spark.createDataFrame(rows, "review_id STRING, product_id STRING, review_body STRING")
+    assert near_duplicate_groups(df).count() == 0
+    assert stored["band-keys"].count() == 0
