@@ -98,16 +98,14 @@ def representative_reviews(reviews: DataFrame, stop_words: DataFrame, k: int = 3
     words = F.explode(F.array_distinct(rating_words("review_body"))).alias("word")
     used = store_rows(remove_stop_words(texts.select("product_id", "text", words), stop_words), "text-words")
     counts = store_rows(used.groupBy("product_id", "word").agg(F.count("*").alias("n")), "word-counts")
-    weighed = used.join(counts, ["product_id", "word"])
-    costs = (
-        weighed.groupBy("product_id", "text")
-        .agg(F.sum("n").alias("common"), F.count("*").alias("words"))
-        .join(sizes, "product_id")
-        .withColumn("cost", F.col("reviews") * F.col("words"))
-        .where(10 * F.col("common") > F.col("cost"))
+    # With its words in one row, a text without a gain is dropped before anything else is joined.
+    weighed = used.join(counts, ["product_id", "word"]).groupBy("product_id", "text").agg(
+        F.collect_list(F.struct("word", "n")).alias("words")
     )
-    costs = store_rows(costs.select("text", "cost"), "text-costs")
-    open_words = store_rows(weighed.join(costs, "text"), "open-words")
+    common = F.aggregate("words", F.lit(0).cast("long"), lambda total, used: total + used["n"])
+    open_texts = weighed.join(sizes, "product_id").withColumn("cost", F.col("reviews") * F.size("words"))
+    open_texts = store_rows(open_texts.where(10 * common > F.col("cost")).drop("reviews"), "open-texts")
+    open_words = open_texts.select("product_id", "text", "cost", F.inline("words"))
     ids = texts.select("text", "review_id")
     picks = None
     for rank in range(1, k + 1):
@@ -118,6 +116,7 @@ def representative_reviews(reviews: DataFrame, stop_words: DataFrame, k: int = 3
         best = store_rows(best, "picked-reviews")
         picks = best if picks is None else picks.union(best)
         if rank < k:
-            covered = store_rows(best.select("text").join(used, "text").select("product_id", "word"), "covered-words")
+            covered = best.select("text").join(open_texts, "text").select("product_id", F.explode("words.word").alias("word"))
+            covered = store_rows(covered, "covered-words")
             open_words = store_rows(open_words.join(covered, ["product_id", "word"], "left_anti"), "open-words")
     return picks.select("product_id", "rank", "review_id", "review_body", "gain")
