@@ -1,16 +1,15 @@
 """Exact groups of documents linked by the Jaccard similarity of their word shingles.
 
-Shingles are ordered from rare to frequent.  Two similar sets must share a
-shingle among the first few of that order; where the first few reach into the
-frequent class, the prefix is extended by one and pairs of frequent shingles are
-indexed instead of single ones, as single ones would bring too many documents
-together.  Documents that share an index entry are candidates and are verified.
+Every set of shingles is cut into parts by the shingles' hashes.  Two similar sets
+differ in so few shingles that some parts are the same in both, so documents that
+share a part are candidates.  A part holds several shingles: texts that only have
+a passage or some common phrases in common rarely meet, however many there are.
 
 Only the links that matter are looked at.  Documents with equal sets are one
-from the start.  The others are first compared with one pivot per index entry;
-then only documents that are still in different groups are compared with each
-other.  Parities of the hashed shingles, which bound the difference of two sets
-from below, rule out most pairs before they are formed.
+from the start.  The others are first compared with one pivot per part; then only
+documents that are still in different groups are compared with each other.
+Parities of the hashed shingles, which bound the difference of two sets from
+below, rule out most pairs before they are formed.
 """
 
 from __future__ import annotations
@@ -25,85 +24,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plaudit.llm.shingles import mixed, shingle_sets
-from plaudit.llm.vocabulary import bound_batches, free_worker, ship
+from plaudit.llm.vocabulary import bound_batches, free_worker
 from plaudit.operators.graph import connected_components
 from plaudit.operators.joins import broadcast_if_small
 from plaudit.sources.storage import release_shuffles, store_rows
 
-#: A shingle is frequent when at least this share of the documents hold it.
-FREQUENT = 0.001
-#: Places of the table that counts documents per shingle, and of a part that a task packs.
-#: Shingles share places.
-PLACES, PART = 1 << 20, 1 << 15
-#: 64-bit words of the parities that travel with every index entry, and of the
+#: 64-bit words of the parities that travel with every shared part, and of the
 #: finer ones that candidates are checked with before their sets are compared.
-PARITY_WORDS, FINE_WORDS = 4, 64
+PARITY_WORDS, FINE_WORDS = 16, 64
 
 
-def _places(own: np.ndarray) -> np.ndarray:
-    return (own >> np.uint64(40)).astype(np.int64) % PLACES
+def _size_classes(n: int, percent: int) -> Iterator[int]:
+    """The largest sizes of the classes in which a set of ``n`` shingles meets similar ones.
 
+    A pair is compared in the class of its smaller set.
+    """
+    low = 1
+    while low <= n:
+        high = low + low // 2
+        if 100 * high >= percent * n:
+            yield high
+        low = high + 1
 
-def shingle_classes(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, int]:
-    """How many documents hold a shingle, by place and in powers of two; the first frequent class.
 
-    Shingles are counted in a hashed table of fixed size, equal sets of a task once.
-    Those that share a place look more frequent than they are, which only decides
-    how they are indexed.
-    """
+def index_entries(own: np.ndarray, percent: int) -> np.ndarray:
+    """The entries of one set of shingles; two similar sets have one in common.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        free_worker()
-        counts, seen = np.zeros(PLACES, dtype=np.int64), set()
-        for batch in batches:
-            for own in shingle_sets(batch["text"], size):
-                digest = hashlib.blake2b(own.tobytes(), digest_size=8).digest()
-                if digest not in seen:
-                    seen.add(digest)
-                    np.add.at(counts, _places(own), 1)
-        found = np.flatnonzero(counts)
-        yield pd.DataFrame({"place": found, "n": counts[found]})
-
-    def packed(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        part = np.zeros(PART, dtype=np.int8)
-        part[rows["place"] % PART] = np.log2(rows["n"])
-        return pd.DataFrame({"part": [key[0]], "classes": [part.tobytes()]})
-
-    parts = (
-        docs.select(F.col(text_col).alias("text"))
-        .mapInPandas(count, "place int, n long")
-        .groupBy("place")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(F.floor(F.col("place") / PART).alias("part"))
-        .applyInPandas(packed, "part int, classes binary")
-        .collect()
-    )
-    classes = np.zeros(PLACES, dtype=np.int8)
-    for part, content in parts:
-        classes[part * PART : (part + 1) * PART] = np.frombuffer(content, dtype=np.int8)
-    usual = np.exp2(classes.astype(np.float32)).mean()
-    return classes, int(np.ceil(np.log2(max(3, FREQUENT * docs.count(), 4 * usual))))
-
-
-def index_entries(own: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, int]:
-    """The entries of one set of shingles, and how many of its shingles are rare.
-
-    ``classes`` tells each shingle's class, and ``frequent`` is the first frequent one.
-    Any order that depends on the shingle alone serves; the rarest come first, so
-    that documents which only share a passage rarely meet.
-    At most ``spare`` shingles of the set can be missing from a similar one.
-    With ``spare`` + 1 rare shingles, one of them is shared.  Otherwise the rare
-    ones are followed by frequent ones, one more than are needed, and either a
-    rare one or two of the frequent ones are shared.
+    In a class of sizes up to ``high``, similar sets differ in at most ``differ``
+    shingles, and so in as many parts.  There are ``spare`` + 1 more parts than that,
+    so that each set can leave out its ``spare`` smallest ones, which say least.
     """
-    spare = len(own) - -(-percent * len(own) // 100)
-    ordered = own[np.lexsort((own, classes))]
-    rare = int((classes < frequent).sum())
-    if rare > spare:
-        return ordered[: spare + 1], rare
-    often = ordered[rare : spare + 2]
-    left, right = np.triu_indices(len(often), 1)
-    return np.concatenate([ordered[:rare], mixed(mixed(often[left]) + often[right])]), rare
+    entries = []
+    for high in _size_classes(len(own), percent):
+        differ = (100 - percent) * high // percent
+        spare = differ // 2
+        count = differ + spare + 1
+        places = ((own >> np.uint64(8)) % np.uint64(count)).astype(np.int64)
+        order = np.argsort(places, kind="stable")
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(own[order]), dtype=np.uint64)])
+        sizes = np.bincount(places, minlength=count)
+        ends = np.cumsum(sizes)
+        parts = mixed((sums[ends] - sums[ends - sizes]) ^ mixed(np.arange(count, dtype=np.uint64) + np.uint64(high << 32)))
+        entries.append(parts[np.lexsort((parts, -sizes))[: differ + 1]])
+    return np.concatenate(entries)
 
 
 def _parities(own: np.ndarray, words: int) -> np.ndarray:
@@ -165,30 +128,27 @@ def similar_groups(
     release_shuffles(spark)
     bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    classes, frequent = shingle_classes(docs, "text", size)
-    classes = ship(spark, classes)
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
 
     @F.pandas_udf(
-        "n long, digest binary, rare long, entries array<long>, fine array<long>, "
+        "n long, digest binary, entries array<long>, fine array<long>, "
         + ", ".join(f"{p} long" for p in parities)
     )
     def described(texts: pd.Series) -> pd.DataFrame:
+        free_worker()
         rows = []
         for own in shingle_sets(texts, size):
-            entries, rare = own[:0], 0
-            if len(own) > 1:
-                entries, rare = index_entries(own, classes.value[_places(own)], frequent, percent)
+            entries = index_entries(own, percent) if len(own) > 1 else own[:0]
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            found = len(own), digest, rare, entries.view(np.int64), _parities(own, FINE_WORDS)
+            found = len(own), digest, entries.view(np.int64), _parities(own, FINE_WORDS)
             rows.append((*found, *_parities(own, PARITY_WORDS).tolist()))
-        return pd.DataFrame(rows, columns=["n", "digest", "rare", "entries", "fine", *parities])
+        return pd.DataFrame(rows, columns=["n", "digest", "entries", "fine", *parities])
 
     sets = store_rows(docs.select("id", described("text").alias("d")).select("id", "d.*"), "described-sets")
     copies = store_rows(sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original")), "set-originals")
     originals = store_rows(
         sets.join(copies, (sets.digest == copies.digest) & (sets.id == copies.original)).dropDuplicates(["id"]).select(
-            "id", "n", "rare", *parities, "fine", "entries"
+            "id", "n", *parities, "fine", "entries"
         ),
         "original-sets",
     )
@@ -197,15 +157,17 @@ def similar_groups(
     bucket = Window.partitionBy("entry")
     # Most entries belong to one document, so facts join those that are left.
     met = (
-        originals.select(F.explode("entries").alias("entry"), "id", "rare")
+        originals.select(F.explode("entries").alias("entry"), "id")
         .withColumn("members", F.count("*").over(bucket))
         .where("members > 1")
-        .select("entry", "id", "rare")
     )
-    shared = store_rows(store_rows(met, "met-entries").join(facts, "id"), "shared-entries")
+    met = store_rows(met, "met-entries")
+    # A text that many others were made from shares most, and is the best pivot.
+    known = facts.join(met.groupBy("id").agg((-F.sum("members")).alias("order")), "id")
+    shared = store_rows(met.drop("members").join(store_rows(known, "met-sets"), "id"), "shared-entries")
     release_shuffles(spark)
     to_pivot = (
-        shared.withColumn("pivot", F.min(F.struct("rare", "id", "facts")).over(bucket))
+        shared.withColumn("pivot", F.min(F.struct("order", "id", "facts")).over(bucket))
         .where((F.col("id") != F.col("pivot.id")) & _may_link("pivot.facts", "facts", percent))
         .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
         .distinct()

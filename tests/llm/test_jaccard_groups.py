@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from odd_texts import ODD_TEXTS, odd_docs
 
-from plaudit.llm.jaccard_groups import similar_groups
+from plaudit.llm.jaccard_groups import index_entries, similar_groups
 from plaudit.operators.graph import connected_components
 
 
@@ -66,6 +67,14 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert len(set(expected)) < len(texts) - 50
 
 
+def test_texts_that_share_only_a_passage_rarely_meet():
+    draw = np.random.default_rng(1)
+    passage, *own = (draw.integers(1 << 63, size=n, dtype=np.uint64) for n in (60, *[240] * 200))
+    entries = np.concatenate([np.unique(index_entries(np.union1d(passage, o), 90)) for o in own])
+    met = np.unique(entries, return_counts=True)[1]
+    assert (met * (met - 1) // 2).sum() < 200 * 199 // 2 / 20
+
+
 def test_components_of_long_chains(spark):
     draw = random.Random(1)
     names = list(range(200))
