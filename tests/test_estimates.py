@@ -175,3 +175,20 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert set(got) == set(products)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[p] - r[pi[p]]) / r[pi[p]] for p in products) < 1e-4
+
+
+def test_pagerank_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    """Products in a row, each sharing one reviewer with the next; the last has a reviewer of its own."""
+    from plaudit.operators import graph
+
+    stored = []
+    store = graph.store_rows
+    monkeypatch.setattr(graph, "store_rows", lambda df, name: stored.append(name) or store(df, name))
+    n = 40
+    rows = [(c, f"p{c + i}") for c in range(n - 1) for i in (0, 1)] + [(n, f"p{n}")]
+    found = {row.product_id: row.rank_score for row in graph.co_review_pagerank(spark.createDataFrame(rows, "customer_id long, product_id string")).collect()}
+
+    links = np.diag(np.ones(n - 1), 1) + np.diag(np.ones(n - 1), -1)
+    u = np.append(np.linalg.solve(np.eye(n) - 0.85 * links / links.sum(axis=0), np.ones(n)), 1.0)
+    assert np.allclose([found[f"p{i}"] for i in range(n + 1)], u / u.sum(), rtol=1e-5)
+    assert len(stored) < 35
