@@ -128,30 +128,33 @@ def similar_groups(
     release_shuffles(spark)
     bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    print_of_text = F.xxhash64("text").alias("print")
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
 
-    @F.pandas_udf(
-        "n long, digest binary, entries array<long>, fine array<long>, "
-        + ", ".join(f"{p} long" for p in parities)
-    )
+    @F.pandas_udf("n long, digest binary")
+    def outlined(texts: pd.Series) -> pd.DataFrame:
+        free_worker()
+        rows = [(len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest()) for own in shingle_sets(texts, size)]
+        return pd.DataFrame(rows, columns=["n", "digest"])
+
+    @F.pandas_udf("n long, entries array<long>, fine array<long>, " + ", ".join(f"{p} long" for p in parities))
     def described(texts: pd.Series) -> pd.DataFrame:
         free_worker()
         rows = []
         for own in shingle_sets(texts, size):
             entries = index_entries(own, percent) if len(own) > 1 else own[:0]
-            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            found = len(own), digest, entries.view(np.int64), _parities(own, FINE_WORDS)
+            found = len(own), entries.view(np.int64), _parities(own, FINE_WORDS)
             rows.append((*found, *_parities(own, PARITY_WORDS).tolist()))
-        return pd.DataFrame(rows, columns=["n", "digest", "entries", "fine", *parities])
-
-    sets = store_rows(docs.select("id", described("text").alias("d")).select("id", "d.*"), "described-sets")
-    copies = store_rows(sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original")), "set-originals")
-    originals = store_rows(
-        sets.join(copies, (sets.digest == copies.digest) & (sets.id == copies.original)).dropDuplicates(["id"]).select(
-            "id", "n", *parities, "fine", "entries"
-        ),
-        "original-sets",
-    )
+        return pd.DataFrame(rows, columns=["n", "entries", "fine", *parities])
+
+    sets = store_rows(docs.select("id", print_of_text, outlined("text").alias("d")).select("id", "print", "d.*"), "set-digests")
+    copies = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("original"), F.min_by("print", "id").alias("print"))
+    copies = store_rows(copies, "set-originals")
+    # Entries take as much space as the texts, so only originals get any, and they are stored once.
+    chosen = copies.groupBy(F.col("original").alias("id")).agg(F.min("print").alias("print"))
+    texts = docs.select("*", print_of_text).join(chosen, ["id", "print"]).dropDuplicates(["id", "print"])
+    originals = store_rows(texts.select("id", described("text").alias("d")).select("id", "d.*"), "original-sets")
+    copies = copies.drop("print")
     release_shuffles(spark)
     facts = originals.select("id", F.struct("n", *parities).alias("facts"))
     bucket = Window.partitionBy("entry")

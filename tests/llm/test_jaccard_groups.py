@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 from odd_texts import ODD_TEXTS, odd_docs
+from stored import stored_bytes
 
 from plaudit.llm.jaccard_groups import index_entries, similar_groups
 from plaudit.operators.graph import connected_components
@@ -88,3 +89,13 @@ def test_components_of_long_chains(spark):
 def test_empty_and_repeated_rows(spark, odd_docs):
     assert similar_groups(odd_docs.where("false")).count() == 0
     assert similar_groups(odd_docs).count() == len(ODD_TEXTS) + 1
+
+
+def test_index_entries_are_stored_once(spark):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randrange(9999)}" for _ in range(400)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, stored = stored_bytes(spark, lambda: similar_groups(docs).count())
+    entries = sum(8 * len(index_entries(np.arange(396, dtype=np.uint64), 80)) + 8 * (64 + 16) for _ in texts)
+    assert found == 500
+    assert stored < 1.5 * entries
