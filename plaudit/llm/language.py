op4_language: parse each word once, however it is written

Symptom: Telling the language of documents took most of its time in Python, 713 CPU seconds a GB.
Evidence: 27 % of words were parsed anew: phrase counts were remembered by piece of text, so "Word", "word," and "(word)" each took a place, and the full memo was emptied often.
Fix: Phrase counts are remembered by lower-case run of letters. Predictions and scores stay the same, and the memo keeps its size.
Effect: at 0.6 GB of input CPU 722 -> 554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6479 -> 3905 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 142 -> 82 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 365 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -23,8 +23,8 @@ SNIPPETS, SNIPPET_CHARS = 64, 800
 #: The share of snippets that measures a language's usual phrase count instead.
 MEASURED = 4
 UNDETERMINED = "und"
-#: Words whose phrase counts a worker keeps.
-PART_LIMIT = 100_000
+#: Letter runs whose phrase counts a worker keeps.
+RUN_LIMIT = 100_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FIELD = 32  # bits of a phrase count inside a packed integer
@@ -85,10 +85,18 @@ def phrases(root: dict, text: str) -> int:
     return count + (state is not root)
 
 
+def letter_runs(text: str) -> list[str]:
+    """Lower-case runs of letters; the pattern lets signs such as a half through."""
+    return _LETTERS.findall(text.lower())
+
+
+def has_letter(run: str) -> bool:
+    return run.isalpha() or any(map(str.isalpha, run))
+
+
 def words(text: str) -> list[str]:
-    """Lower-case letter runs, each with a space on both sides."""
-    found = _LETTERS.findall(text.lower())  # the pattern lets signs such as a half through
-    return [f" {word} " for word in found if word.isalpha() or any(map(str.isalpha, word))]
+    """Lower-case words, each with a space on both sides."""
+    return [f" {run} " for run in letter_runs(text) if has_letter(run)]
 
 
 class LanguageModel:
@@ -107,19 +115,21 @@ class LanguageModel:
             self.usual.append(
                 max(1, sum(phrases(root, word) for word in own)) / max(1, sum(map(len, own)))
             )
-        self.parts = Memo(self._packed, limit=PART_LIMIT)
-
-    def _packed(self, part: str) -> int:
-        """Phrase counts of one part of a text, one bit field per language, letters in the first."""
-        own = words(part)
-        packed = sum(map(len, own)) - 2 * len(own)
+        # By letter run, so that a word counts once however it is capitalized or punctuated.
+        self.runs = Memo(self._packed, limit=RUN_LIMIT)
+
+    def _packed(self, run: str) -> int:
+        """Phrase counts of one letter run, one bit field per language, letters in the first."""
+        if not has_letter(run):
+            return 0
+        packed, word = len(run), f" {run} "
         for i, root in enumerate(self.roots, 1):
-            packed += sum(phrases(root, word) for word in own) << _FIELD * i
+            packed += phrases(root, word) << _FIELD * i
         return packed
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its score; see :func:`identified_language`."""
-        total = sum(map(self.parts.__getitem__, (text or "").split()))
+        total = sum(map(self.runs.__getitem__, letter_runs(text or "")))
         mask = (1 << _FIELD) - 1
         if not total & mask or not self.languages:
             return UNDETERMINED, 0.0

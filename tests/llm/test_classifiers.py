@@ -8,7 +8,8 @@ import pytest
 from odd_texts import ODD_TEXTS, odd_docs
 from pyspark.sql import functions as F
 
-from plaudit.llm.language import identify_languages, phrases, suffix_automaton
+from plaudit.llm import language
+from plaudit.llm.language import LanguageModel, identify_languages, phrases, suffix_automaton
 from plaudit.llm.toxicity import CompressionDistance, dictionary, score_toxicity
 
 #: Syllables of two invented languages and two invented insults.
@@ -51,6 +52,16 @@ def test_language_of_held_out_documents(spark, odd_docs):
     assert identify_languages(odd_docs.where("false")).count() == 0
 
 
+def test_a_word_is_parsed_once_however_it_is_written(monkeypatch):
+    model = LanguageModel({lang: [sentence(random.Random(i), lang) for i in range(8)] for lang in SYLLABLES})
+    parsed = []
+    monkeypatch.setattr(language, "phrases", lambda root, word: parsed.append(word) or phrases(root, word))
+    spellings = model.predict('Karulo karulo, "KARULO" (karulo) karulo\u00a0karulo2karulo')
+    assert parsed == [" karulo "] * len(SYLLABLES)
+    assert spellings == model.predict("karulo " * 7)
+    assert model.predict(None) == model.predict(" \u00bd 12_3 ") == ("und", 0.0)
+
+
 def test_savings_of_known_fragments():
     common = [f" {word} " for word in sentence(random.Random(2), "aa", 300).split()]
     distance = CompressionDistance(dictionary([f" {INSULTS[0]} "], 500), dictionary(common, 4000))
