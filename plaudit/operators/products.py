product_review_report_by_marketplace: shuffle reviews instead of their words

Symptom: On 3.9 million reviews (0.75 GB) the report by marketplace spilled 1,704 MB to disk, and one task used up to 822 MB.
Evidence: Each reading task held all pairs of product and word of its part of the table. Nearly all pairs were distinct, so 45 million were spilled, shuffled, sorted and spilled again.
Fix: Reviews are dealt out by product first, about 10,000 to a task, and counted there. Products with more reviews than that are counted by all tasks as before.
Effect: at 1 GB of input CPU 742 -> 558 s, shuffle 2.70 -> 0.67 GB, spill 0.70 -> 0.00 GB, read 0.50 -> 1.04 GB, longest task 41 -> 9 s, peak JVM execution memory of a task 738 -> 138 MB; at 6 GB of input CPU 3486 -> 2044 s, shuffle 18.46 -> 4.02 GB, spill 6.05 -> 0.00 GB, read 3.02 -> 6.25 GB, longest task 71 -> 14 s, peak JVM execution memory of a task 1443 -> 210 MB; with hot keys, at 1 GB of input CPU 760 -> 557 s, shuffle 2.70 -> 0.67 GB, spill 0.70 -> 0.00 GB, read 0.50 -> 1.04 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 738 -> 138 MB.

@@ -11,6 +11,9 @@ no list of title words is built, shuffled or broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from plaudit.sources.storage import store_rows
 
 REPORT_COLUMNS = ("product_title", "avg_rating", "review_count", "word", "word_count")
 
+#: Reviews of which one task counts the words, which take several times the memory of the texts.
+REVIEWS_PER_TASK = 10_000
+
 
 def report_order() -> list[F.Column]:
     """File order of the report: best rated first, then most reviewed."""
@@ -148,8 +154,28 @@ def report_entry_counts(verified: DataFrame, min_length: int = 5, keys=("product
     )
 
 
+def deal_out_by_product(verified: DataFrame, keys=("product_title",)) -> list[DataFrame]:
+    """``verified`` in one or two frames, of which the first keeps each product in one task.
+
+    Its tasks get about ``REVIEWS_PER_TASK`` reviews each, however many there are.
+    Products with more reviews than that stay spread over the tasks that read
+    them, in the second frame.  The reviews are read once more to count them.
+    """
+    counts = verified.groupBy(*keys).agg(F.count(F.lit(1)).alias("_reviews"))
+    sizes = store_rows(counts, "product-sizes")
+    total, most = sizes.select(F.sum("_reviews"), F.max("_reviews")).first()
+    tasks = max((total or 0) // REVIEWS_PER_TASK + 1, verified.sparkSession.sparkContext.defaultParallelism)
+    if (most or 0) <= REVIEWS_PER_TASK:
+        return [verified.repartition(tasks, *keys)]
+    # At most one product in so many reviews, so the list stays short.
+    large = F.broadcast(sizes.where(F.col("_reviews") > REVIEWS_PER_TASK))
+    same = reduce(and_, (verified[key].eqNullSafe(large[key]) for key in keys))
+    others = verified.join(large, same, "left_anti").repartition(tasks, *keys)
+    return [others, verified.join(large, same, "left_semi")]
+
+
 def product_review_report(
-    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5, keys=("product_title",)
+    reviews: DataFrame, min_reviews: int = 10, min_length: int = 5, keys=("product_title",), by_product: bool = False
 ) -> DataFrame:
     """Rounded average rating, review count and top title-free words per product.
 
@@ -162,9 +188,20 @@ def product_review_report(
     statistics entry (a NULL word carrying its rating) plus one entry per keyword, and a
     single aggregation keyed by (product, word) yields both the per-product
     statistics and the word counts, which meet again in one window pass.
+
+    With ``by_product``, reviews are first dealt out by product, so that their
+    texts are shuffled instead of their many words and a task holds the words of
+    few products.  That pays off for tables that are cheap to read again.
     """
     keys = list(keys)
-    counted = report_entry_counts(verified_reviews(reviews), min_length, keys)
+    verified = verified_reviews(reviews)
+    frames = deal_out_by_product(verified, keys) if by_product else [verified]
+    reports = [_top_words(report_entry_counts(frame, min_length, keys), min_reviews, keys) for frame in frames]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _top_words(counted: DataFrame, min_reviews: int, keys: list[str]) -> DataFrame:
+    """The report of the products in ``counted``, which :func:`report_entry_counts` returned."""
     # Per product, the statistics entry ranks first and every word tied at
     # the top count ranks second; a rank filter keeps just those rows (each
     # task keeps its own leaders before the shuffle), and a second window

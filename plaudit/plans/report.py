@@ -57,7 +57,7 @@ def product_review_report_typed_job(
 def product_review_report_by_marketplace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report computed separately within each marketplace."""
     reviews = read_table(spark, data_dir, "product_reviews")
-    return P.product_review_report(reviews, keys=("marketplace", "product_title"))
+    return P.product_review_report(reviews, keys=("marketplace", "product_title"), by_product=True)
 
 
 def product_review_counts_job(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:

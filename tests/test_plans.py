@@ -14,6 +14,7 @@ from plaudit.operators import products as P
 from plaudit.operators import profiles as S
 from plaudit.operators import quality as Q
 from plaudit.operators import words as W
+from plaudit.plans.report import product_review_report_by_marketplace_job
 from plaudit.sources.review_tsv import parse_review_lines
 from plaudit.sources.tables import read_table
 
@@ -89,3 +90,10 @@ def test_duplicate_ids_shuffle_only_fingerprints(tables):
     assert inputs
     assert "sha2" in text
     assert not [line for line in inputs if "review_body" in line or "review_headline" in line]
+
+
+def test_marketplace_report_shuffles_texts_instead_of_words(spark):
+    text = plan_text(product_review_report_by_marketplace_job(spark, data_dir("sf0.01")))
+    inputs = exchange_inputs(text)
+    assert [line for line in inputs if "review_body" in line]
+    assert not [line for line in inputs if "word#" in line or ", word" in line]

@@ -5,6 +5,8 @@ All rows below are invented for these tests.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from plaudit.operators import numeric as N
 from plaudit.operators import products as P
 from plaudit.operators import words as W
@@ -55,6 +57,21 @@ def test_report_threshold_is_inclusive(spark):
     assert P.product_review_report(edge(spark), min_reviews=2).count() == 2
 
 
+def test_report_dealt_out_by_product_is_the_same(spark, monkeypatch):
+    # Two marketplaces and none; "Solar Robot" has more reviews than one task gets.
+    places = spark.createDataFrame([("US", 1), ("US", 2), ("DE", 1), (None, 1)], "marketplace STRING, copy INT")
+    reviews = edge(spark).crossJoin(places).drop("copy")
+    reviews = reviews.unionByName(reviews.where("star_rating = 4").withColumn("star_rating", F.lit(None).cast("int")))
+    keys = ("marketplace", "product_title")
+    expected = rows(P.product_review_report(reviews, 2, keys=keys), *keys, "word")
+    assert {row[0] for row in expected} == {"US", "DE", None}
+    for most, frames in ((100, 1), (4, 2), (1, 2)):
+        monkeypatch.setattr(P, "REVIEWS_PER_TASK", most)
+        assert len(P.deal_out_by_product(P.verified_reviews(reviews), keys)) == frames
+        assert rows(P.product_review_report(reviews, 2, keys=keys, by_product=True), *keys, "word") == expected
+    assert P.product_review_report(reviews.where("false"), keys=keys, by_product=True).count() == 0
+
+
 def test_top_word_by_rating_single_winner(spark):
     stops = spark.createDataFrame([(w,) for w in STOP], "word STRING")
     got = rows(W.top_word_by_rating(edge(spark), stops), "star_rating")
